@@ -124,19 +124,10 @@ def explode_topics(spark: SparkSession, folder: str) -> DataFrame:
     return cat.explode_topics(tb.load_raw_catalog(spark, folder))
 
 
-def catalog_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
-    """The three report breakdowns stacked under a section column."""
-    return rep.sectioned_breakdowns(tb.load_raw_catalog(spark, folder))
-
-
 def catalog_report_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return rep.sectioned_breakdowns(cat.dedup_keep_first(tb.load_raw_catalog(spark, folder)))
 
 
-def report_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.summary_metrics(tb.load_raw_catalog(spark, folder))
-
-
 def approx_catalog_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rep.approx_catalog_counts(tb.load_raw_catalog(spark, folder))
 
