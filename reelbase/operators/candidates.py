@@ -171,3 +171,22 @@ def rejected_inputs(seeds: DataFrame, classified: DataFrame, candidates: DataFra
         .when(F.col("_yields").isNull(), F.lit("no_videos"))
     )
     return judged.select("seed_seq", "url", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+
+_TRIMMED_URL = r"regexp_replace(url, '^\s+|\s+$', '', 'g')"
+
+CLASSIFY_URLS_SQL = rf"""
+SELECT seed_seq,
+  CASE WHEN regexp_matches(u, 'playlist\?list=([^&]+)') THEN 'playlist'
+       WHEN regexp_matches(u, '(watch\?v=|/v/)([A-Za-z0-9_-]+)') THEN 'video'
+       WHEN regexp_matches(u, '/channel/([^/]+)') THEN 'channel_id'
+       WHEN regexp_matches(u, '@([^/]+)') THEN 'handle' END AS url_type,
+  CASE WHEN regexp_matches(u, 'playlist\?list=([^&]+)') THEN regexp_extract(u, 'playlist\?list=([^&]+)', 1)
+       WHEN regexp_matches(u, '(watch\?v=|/v/)([A-Za-z0-9_-]+)')
+         THEN regexp_extract(u, '(watch\?v=|/v/)([A-Za-z0-9_-]+)', 2)
+       WHEN regexp_matches(u, '/channel/([^/]+)') THEN regexp_extract(u, '/channel/([^/]+)', 1)
+       WHEN regexp_matches(u, '@([^/]+)') THEN regexp_extract(u, '@([^/]+)', 1) END AS identifier
+FROM (SELECT seed_seq, {_TRIMMED_URL} AS u FROM seed_urls) s
+"""

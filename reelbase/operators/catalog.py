@@ -60,3 +60,37 @@ def harvest_summary(deduplicated: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("channel_id")).alias("num_channels"),
         (F.coalesce(F.sum("length_seconds"), F.lit(0)) / 3600.0).alias("total_hours"),
     )
+
+
+# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+
+DEDUP_KEEP_FIRST_SQL = """
+SELECT * FROM video_catalog
+QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY ingest_seq) = 1
+"""
+
+DEDUP_AUDIT_SQL = """
+SELECT count(*) AS rows_before,
+       count(DISTINCT video_id) + max(CASE WHEN video_id IS NULL THEN 1 ELSE 0 END) AS rows_after,
+       count(*) - count(DISTINCT video_id) - max(CASE WHEN video_id IS NULL THEN 1 ELSE 0 END)
+         AS rows_removed
+FROM video_catalog
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT * FROM video_catalog
+WHERE video_id IN (SELECT video_id FROM video_catalog GROUP BY video_id HAVING count(*) > 1)
+"""
+
+EXPLODE_TOPICS_SQL = """
+SELECT ingest_seq, video_id, unnest(string_split(topics, ', ')) AS topic
+FROM video_catalog WHERE topics IS NOT NULL AND topics <> ''
+"""
+
+HARVEST_SUMMARY_SQL = f"""
+SELECT count(*) AS num_videos,
+       count(DISTINCT channel_id) + max(CASE WHEN channel_id IS NULL THEN 1 ELSE 0 END)
+         AS num_channels,
+       CAST(sum(length_seconds) AS DOUBLE) / 3600 AS total_hours
+FROM ({DEDUP_KEEP_FIRST_SQL}) t
+"""

@@ -97,3 +97,15 @@ def channel_coverage(lookups: DataFrame, raw: DataFrame) -> DataFrame:
         F.when(F.col("reported_videos") != 0, catalog_videos / F.col("reported_videos"))
         .alias("coverage"),
     )
+
+
+# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+
+CHANNEL_ROLLUP_SQL = """
+SELECT channel_id, CAST(sum(views) AS BIGINT) AS total_views,
+       count(DISTINCT video_id) AS catalog_videos,
+       CAST(sum(length_seconds) AS DOUBLE) / 3600 AS total_hours
+FROM video_catalog WHERE channel_id IS NOT NULL GROUP BY channel_id
+"""
+
+LOAD_STORED_CHANNELS_SQL = "SELECT * FROM channel_catalog"

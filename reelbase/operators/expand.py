@@ -149,3 +149,10 @@ def resolve_handles(handles: DataFrame, handle_search: DataFrame) -> DataFrame:
     hits = handle_search.join(latest_fetch, ["handle", "fetched_at"])
     top = first_per_key(hits, ["handle"], [F.col("hit_rank"), F.col("channel_id")])
     return handles.distinct().join(top.select("handle", "channel_id"), "handle", "left")
+
+
+# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+
+EXPAND_CHANNELS_SEARCH_SQL = """
+SELECT DISTINCT channel_id, video_id FROM channel_search WHERE video_id IS NOT NULL
+"""

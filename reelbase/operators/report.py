@@ -189,3 +189,96 @@ def approx_length_quantiles(raw: DataFrame, accuracy: int = 1000) -> DataFrame:
         )
         .orderBy("audio_language")
     )
+
+
+# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+
+def _label_sql(x: str) -> str:
+    """SQL text of the human label of a seconds expression."""
+    v = f"CAST({x} AS DOUBLE)"
+    return (
+        f"CASE WHEN {v} IS NULL THEN NULL "
+        f"WHEN {v} < 1 THEN printf('%.2f', {v} * 1000) || ' milliseconds' "
+        f"WHEN {v} < 60 THEN printf('%.2f', {v}) || ' seconds' "
+        f"WHEN {v} < 3600 THEN printf('%.2f', {v} / 60) || ' minutes' "
+        f"ELSE printf('%.2f', {v} / 3600) || ' hours' END"
+    )
+
+
+def _breakdown_sql(key_expr: str, key_name: str, source: str) -> str:
+    return f"""
+SELECT {key_name},
+       CAST(s AS BIGINT) AS sum_seconds, mn AS min_seconds, mx AS max_seconds,
+       CAST(s AS DOUBLE) / n AS mean_seconds,
+       {_label_sql('s')} AS total_duration, {_label_sql('mn')} AS min_duration,
+       {_label_sql('mx')} AS max_duration, {_label_sql('CAST(s AS DOUBLE) / n')} AS avg_duration,
+       n AS video_count, CAST(v AS BIGINT) AS total_views
+FROM (SELECT {key_expr} AS {key_name}, sum(length_seconds) AS s, min(length_seconds) AS mn,
+             max(length_seconds) AS mx, count(*) AS n, sum(views) AS v
+      FROM {source} WHERE {key_expr} IS NOT NULL GROUP BY 1) t
+ORDER BY {key_name}
+"""
+
+
+_TOPIC_PIECES = (
+    "(SELECT unnest(string_split(topics, ', ')) AS topic, length_seconds, views "
+    "FROM video_catalog WHERE topics IS NOT NULL AND topics <> '')"
+)
+
+LANGUAGE_DISTRIBUTION_SQL = _breakdown_sql("audio_language", "audio_language", "video_catalog")
+CATEGORY_DISTRIBUTION_SQL = _breakdown_sql("category", "category", "video_catalog")
+TOPIC_DISTRIBUTION_SQL = _breakdown_sql("topic", "topic", _TOPIC_PIECES)
+
+DURATION_SUMMARY_SQL = f"""
+SELECT CAST(s AS BIGINT) AS total_seconds, mn AS min_seconds, mx AS max_seconds,
+       CAST(s AS DOUBLE) / n AS mean_seconds, {_label_sql('s')} AS total_duration,
+       {_label_sql('mn')} AS min_duration, {_label_sql('mx')} AS max_duration,
+       {_label_sql('CAST(s AS DOUBLE) / n')} AS avg_duration
+FROM (SELECT sum(length_seconds) AS s, min(length_seconds) AS mn, max(length_seconds) AS mx,
+             count(*) AS n FROM video_catalog) t
+"""
+
+CATALOG_COUNTS_SQL = """
+SELECT count(*) AS total_videos, count(DISTINCT channel_id) AS unique_channels FROM video_catalog
+"""
+
+DUPLICATE_SUMMARY_SQL = """
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS duplicate_entries, count(video_id) AS duplicate_videos
+FROM (SELECT video_id, count(*) AS n FROM video_catalog GROUP BY video_id HAVING count(*) > 1) t
+"""
+
+HUMANIZE_DURATIONS_SQL = f"""
+SELECT seconds, {_label_sql('seconds')} AS label
+FROM (SELECT DISTINCT length_seconds AS seconds FROM video_catalog) t
+"""
+
+_SECTION_ROWS = f"""
+SELECT 0 AS r, 'language' AS section, audio_language AS key, length_seconds, views FROM {{src}}
+UNION ALL SELECT 1, 'category', category, length_seconds, views FROM {{src}}
+UNION ALL SELECT 2, 'topic', unnest(string_split(topics, ', ')), length_seconds, views
+  FROM {{src}} WHERE topics IS NOT NULL AND topics <> ''
+"""
+
+
+def _report_sql(source: str) -> str:
+    rows = _SECTION_ROWS.format(src=source)
+    return f"""
+SELECT section, key, CAST(s AS BIGINT) AS sum_seconds, mn AS min_seconds, mx AS max_seconds,
+       CAST(s AS DOUBLE) / n AS mean_seconds,
+       {_label_sql('s')} AS total_duration, {_label_sql('mn')} AS min_duration,
+       {_label_sql('mx')} AS max_duration, {_label_sql('CAST(s AS DOUBLE) / n')} AS avg_duration,
+       n AS video_count, CAST(v AS BIGINT) AS total_views
+FROM (SELECT r, section, key, sum(length_seconds) AS s, min(length_seconds) AS mn,
+             max(length_seconds) AS mx, count(*) AS n, sum(views) AS v
+      FROM ({rows}) p WHERE key IS NOT NULL GROUP BY r, section, key) t
+ORDER BY r, key
+"""
+
+
+_FIRST_ROWS = (
+    "(SELECT * FROM video_catalog QUALIFY row_number() OVER "
+    "(PARTITION BY video_id ORDER BY ingest_seq) = 1)"
+)
+
+CATALOG_REPORT_SQL = _report_sql("video_catalog")
+CATALOG_REPORT_DEDUPLICATED_SQL = _report_sql(_FIRST_ROWS)

@@ -174,3 +174,15 @@ def category_ids(video_responses: DataFrame) -> DataFrame:
         .where(F.col("category_id").isNotNull())
         .distinct()
     )
+
+
+# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+
+MALFORMED_RESPONSES_SQL = """
+SELECT DISTINCT source, request_id, http_status,
+       CASE WHEN http_status <> 200 THEN 'http_error' ELSE 'unparsable' END AS reason
+FROM (SELECT 'video' AS source, request_id, http_status, body FROM video_responses
+      UNION ALL
+      SELECT 'channel', request_id, http_status, body FROM channel_responses) r
+WHERE http_status <> 200 OR NOT coalesce(json_valid(body), false)
+"""

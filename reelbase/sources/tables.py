@@ -57,3 +57,10 @@ __all__ = [
     "CATALOG_SCHEMA", "SEED_SCHEMA", "read_table", "read_path", "table_path",
     "load_seed_urls", "load_raw_catalog", "load_stored_channels", "known_video_ids",
 ]
+
+
+# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+
+LOAD_SEED_URLS_SQL = "SELECT seed_seq, url FROM seed_urls"
+
+KNOWN_VIDEO_IDS_SQL = "SELECT DISTINCT video_id FROM video_catalog WHERE video_id IS NOT NULL"
