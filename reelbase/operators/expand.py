@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from reelbase.operators.common import cut_lineage, first_per_key, latest_per_key
 # printable text, so this control character never collides with one.
 FIRST_PAGE = "\u0001"
 
-# Safety stop for the doubling walk; 2**62 pages is far beyond any playlist.
-MAX_DOUBLINGS = 62
+# Row kinds of the walk's state table.
+VISITED = "visited"
+JUMP = "jump"
 
 
 def _page_links(playlist_items: DataFrame) -> DataFrame:
@@ -35,41 +38,49 @@ def reached_pages(playlist_items: DataFrame) -> DataFrame:
     The walk follows next_page_token to the page with that token and stops at a null
     token, a token no landed page has, or a page already visited. Instead of one join
     per page, it doubles the jump length every round (pointer jumping): after round k
-    every page within 2**k steps of the first page is known, so a chain of L pages
-    takes about log2(L) rounds. Each round's tables are checkpointed to keep lineage
-    short.
+    every page within 2**k steps of the first page is known, so a playlist of P pages
+    needs ceil(log2(P)) rounds, each a join keyed by (playlist_id, page) that no hot
+    playlist can skew. The visited set and the jump table travel as one state table
+    that is checkpointed to the shared folder every round: one job per round and a
+    short lineage.
 
     Returns (playlist_id, page, next_page) per visited page.
     """
     links = cut_lineage(_page_links(playlist_items))
-    # jump: the page 2**k steps ahead (null when the chain ends earlier).
+    longest = links.groupBy("playlist_id").count().agg(F.max("count")).first()[0] or 0
+    rounds = math.ceil(math.log2(longest)) if longest > 1 else 0
+
+    # jump: the page 2**k steps ahead; pages whose chain ends earlier have no row.
     landed = links.select("playlist_id", F.col("page").alias("next_page"))
-    jumps = (
-        links.join(landed.withColumn("_ok", F.lit(True)), ["playlist_id", "next_page"], "left")
-        .select("playlist_id", "page", F.when(F.col("_ok"), F.col("next_page")).alias("jump"))
-        .where(F.col("jump").isNotNull())
+    jumps = links.join(landed, ["playlist_id", "next_page"], "left_semi").select(
+        "playlist_id", "page", F.col("next_page").alias("jump")
     )
-    jumps = cut_lineage(jumps)
-    visited = cut_lineage(
-        links.where(F.col("page") == FIRST_PAGE).select("playlist_id", "page")
+    visited = links.where(F.col("page") == FIRST_PAGE).select(
+        "playlist_id", "page", F.lit(None).cast("string").alias("jump")
     )
-    for _ in range(MAX_DOUBLINGS):
-        stepped = (
-            visited.join(jumps, ["playlist_id", "page"])
-            .select("playlist_id", F.col("jump").alias("page"))
+    state = cut_lineage(_tag(visited, VISITED).unionByName(_tag(jumps, JUMP)))
+    for _ in range(rounds):
+        visited = state.where(F.col("kind") == VISITED).select("playlist_id", "page")
+        jumps = state.where(F.col("kind") == JUMP).select("playlist_id", "page", "jump")
+        stepped = visited.join(jumps, ["playlist_id", "page"]).select(
+            "playlist_id", F.col("jump").alias("page")
+        )
+        grown = visited.unionByName(stepped).distinct().withColumn(
+            "jump", F.lit(None).cast("string")
         )
-        fresh = cut_lineage(stepped.join(visited, ["playlist_id", "page"], "left_anti").distinct())
-        if fresh.isEmpty():
-            break
-        visited = cut_lineage(visited.unionByName(fresh))
         doubled = (
             jumps.alias("a")
             .join(jumps.alias("b"), (F.col("a.playlist_id") == F.col("b.playlist_id"))
                   & (F.col("a.jump") == F.col("b.page")))
             .select(F.col("a.playlist_id"), F.col("a.page"), F.col("b.jump"))
         )
-        jumps = cut_lineage(doubled)
-    return visited.join(links, ["playlist_id", "page"])
+        state = cut_lineage(_tag(grown, VISITED).unionByName(_tag(doubled, JUMP)))
+    reached = state.where(F.col("kind") == VISITED).select("playlist_id", "page")
+    return reached.join(links, ["playlist_id", "page"])
+
+
+def _tag(df: DataFrame, kind: str) -> DataFrame:
+    return df.select(F.lit(kind).alias("kind"), "playlist_id", "page", "jump")
 
 
 def _items_on(playlist_items: DataFrame, pages: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.operators import report as rep
-from reelbase.operators.common import cut_lineage
-from reelbase.plans.workspace import Workspace
+from reelbase.session import scratch_path
+from reelbase.sources import tables as tb
 from reelbase.schemas import BREAKDOWN_STATS
 
 SECTION_KEYS = {"language": "Audio Language", "category": "Category", "topic": "Topics"}
@@ -21,8 +21,9 @@ SECTION_KEYS = {"language": "Audio Language", "category": "Category", "topic": "
 def run_catalog_report(spark: SparkSession, catalog_raw: DataFrame, out_dir: str
                        ) -> tuple[DataFrame, DataFrame]:
     """Compute and write the report; returns (summary rows, stacked sections)."""
-    sections = cut_lineage(rep.sectioned_breakdowns(catalog_raw))
-    summary = cut_lineage(rep.summary_metrics(catalog_raw))
+    # Both results are small (one row per key); keep them for the writes and the caller.
+    sections = rep.sectioned_breakdowns(catalog_raw).persist()
+    summary = rep.summary_metrics(catalog_raw).persist()
     out = out_dir.rstrip("/")
     # The summary is eight rows; one file keeps them in order.
     summary.coalesce(1).write.option("header", True).csv(f"{out}/summary")
@@ -37,12 +38,12 @@ def run_catalog_report(spark: SparkSession, catalog_raw: DataFrame, out_dir: str
 
 
 def catalog_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Report a fresh workspace's catalog; returns the stacked breakdown sections."""
-    ws = Workspace.scratch(spark, folder, "report")
-    return run_catalog_report(spark, ws.catalog.read(), ws.run_folder("reports"))[1]
+    """Report the catalog of ``folder``; returns the stacked breakdown sections."""
+    out = scratch_path(spark, "report")
+    return run_catalog_report(spark, tb.load_raw_catalog(spark, folder), out)[1]
 
 
 def export_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Report a fresh workspace's catalog; returns the summary block rows."""
-    ws = Workspace.scratch(spark, folder, "report")
-    return run_catalog_report(spark, ws.catalog.read(), ws.run_folder("reports"))[0]
+    """Report the catalog of ``folder``; returns the summary block rows."""
+    out = scratch_path(spark, "report")
+    return run_catalog_report(spark, tb.load_raw_catalog(spark, folder), out)[0]
