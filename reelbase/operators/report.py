@@ -282,3 +282,32 @@ _FIRST_ROWS = (
 
 CATALOG_REPORT_SQL = _report_sql("video_catalog")
 CATALOG_REPORT_DEDUPLICATED_SQL = _report_sql(_FIRST_ROWS)
+
+
+def publish_month_activity(raw: DataFrame) -> DataFrame:
+    """Per publish month (UTC, ``yyyy-MM``): rows, hours and views.
+
+    The catalog stores publish times that the breakdowns never use; this shows upload
+    activity over time. Rows without a readable publish time form no group.
+    """
+    month = F.date_format(F.col("published").try_cast("timestamp"), "yyyy-MM")
+    return (
+        raw.select(month.alias("month"), "length_seconds", "views")
+        .where(F.col("month").isNotNull())
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("video_count"),
+            (F.sum("length_seconds") / 3600.0).alias("total_hours"),
+            F.sum("views").cast("bigint").alias("total_views"),
+        )
+        .orderBy("month")
+    )
+
+
+PUBLISH_MONTH_ACTIVITY_SQL = """
+SELECT month, count(*) AS video_count, CAST(sum(length_seconds) AS DOUBLE) / 3600 AS total_hours,
+       CAST(sum(views) AS BIGINT) AS total_views
+FROM (SELECT strftime(timezone('UTC', TRY_CAST(published AS TIMESTAMPTZ)), '%Y-%m') AS month,
+             length_seconds, views FROM video_catalog) t
+WHERE month IS NOT NULL GROUP BY month ORDER BY month
+"""

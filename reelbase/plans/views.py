@@ -254,3 +254,7 @@ def rejected_inputs(spark: SparkSession, folder: str) -> DataFrame:
         tb.load_seed_urls(spark, folder), classify_urls(spark, folder),
         candidate_video_ids(spark, folder),
     )
+
+
+def publish_month_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.publish_month_activity(tb.load_raw_catalog(spark, folder))
