@@ -20,18 +20,26 @@ def _part(text: Column, pattern: str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(text, pattern, group).try_cast("bigint"), F.lit(0))
 
 
+def _weighted_sum(parts: list[Column], weights: list[int]) -> Column:
+    """Sum of part x weight; null if it does not fit in 64 bits (read as invalid)."""
+    total = F.lit(0).cast("bigint")
+    for part, weight in zip(parts, weights):
+        total = F.try_add(total, F.try_multiply(part, F.lit(weight).cast("bigint")))
+    return total
+
+
 def iso_seconds(text: Column) -> Column:
     """Whole seconds of an ISO 8601 duration; 0 when missing or invalid."""
-    weeks, days, hours, minutes, seconds = (_part(text, ISO_DURATION, g) for g in range(1, 6))
-    total = weeks * 604800 + days * 86400 + hours * 3600 + minutes * 60 + seconds
-    return F.when(text.rlike(ISO_DURATION), total).otherwise(F.lit(0)).cast("bigint")
+    parts = [_part(text, ISO_DURATION, g) for g in range(1, 6)]
+    total = _weighted_sum(parts, [604800, 86400, 3600, 60, 1])
+    return F.coalesce(F.when(text.rlike(ISO_DURATION), total), F.lit(0)).cast("bigint")
 
 
 def extractor_seconds(text: Column) -> Column:
     """Seconds of the longest leading PT-hours-minutes-seconds prefix; 0 otherwise."""
-    hours, minutes, seconds = (_part(text, PT_PREFIX, g) for g in range(1, 4))
-    total = hours * 3600 + minutes * 60 + seconds
-    return F.when(text.rlike(PT_PREFIX), total).otherwise(F.lit(0)).cast("bigint")
+    parts = [_part(text, PT_PREFIX, g) for g in range(1, 4)]
+    total = _weighted_sum(parts, [3600, 60, 1])
+    return F.coalesce(F.when(text.rlike(PT_PREFIX), total), F.lit(0)).cast("bigint")
 
 
 def humanize(seconds: Column) -> Column:

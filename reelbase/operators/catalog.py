@@ -10,12 +10,17 @@ from reelbase.operators.common import first_per_key
 from reelbase.schemas import CATALOG_COLUMNS
 
 
+def utc_timestamp(text) -> "Column":
+    """Timestamp of ISO text ending in ``Z`` (UTC); other or unparsable text gives null."""
+    return F.when(text.endswith("Z"), text.try_cast("timestamp"))
+
+
 def typed_catalog(raw: DataFrame) -> DataFrame:
     """Catalog rows with topic and tag lists as arrays and published as a timestamp."""
     return raw.select(
         *[
             parse_list_text(F.col(c)).alias(c) if c in ("topics", "tags")
-            else F.col(c).try_cast("timestamp").alias(c) if c == "published"
+            else utc_timestamp(F.col(c)).alias(c) if c == "published"
             else F.col(c)
             for c in CATALOG_COLUMNS
         ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,10 @@ JOB_CONF = {
 }
 
 
+# Checkpoint folders made for local-mode sessions that name none, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume to an existing session."""
     for key, value in JOB_CONF.items():
@@ -28,13 +33,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs keep intermediate tables, streaming checkpoints and scratch outputs under
     this folder so that every executor sees them and lost executors do not lose them.
+    Only a local-mode session (one machine, so every executor shares its disk) may run
+    without the setting; it then gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can read"
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can read"
+            )
+        root = _LOCAL_ROOTS.setdefault(
+            sc.applicationId, tempfile.mkdtemp(prefix="reelbase-checkpoints-")
         )
-    spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
