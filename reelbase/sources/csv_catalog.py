@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ LANGUAGE_HEADER = "Audio Language"
 _LONG_COLUMNS = ("length_seconds", "views")
 # Longest header line we expect; headers are a dozen short names.
 _HEADER_BYTES = 65536
+# Concurrent header reads; each reads one line of one file.
+_HEADER_THREADS = 32
 
 
 def export_catalog_csv(raw: DataFrame, out_dir: str) -> None:
@@ -103,13 +106,16 @@ def scan_catalog(spark: SparkSession, folder: str, require: str | None = None,
     """Read every top-level ``*.csv`` file of ``folder`` into the twelve catalog columns.
 
     Files are grouped by trimmed header and each group is read with its own column
-    order; absent columns are null. ``require`` skips whole files whose header lacks
-    that name. ``tolerant`` skips whole files with any row that fails to parse. A
+    order; absent columns are null. Only the header line of each file is read on the
+    driver (concurrently); the rows are read by Spark. ``require`` skips whole files
+    whose header lacks that name. ``tolerant`` skips whole files with any row that fails to parse. A
     folder without files gives an empty table. Adds ``source_file``.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path in list_files(spark, folder, ".csv"):
-        header = tuple(read_header(spark, path))
+    paths = list_files(spark, folder, ".csv")
+    with ThreadPoolExecutor(max_workers=_HEADER_THREADS) as pool:
+        headers = list(pool.map(lambda p: tuple(read_header(spark, p)), paths))
+    for path, header in zip(paths, headers):
         if header and (require is None or require in header):
             groups[header].append(path)
 
