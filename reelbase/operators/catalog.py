@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.functions.lists import parse_list_text, split_joined
+from reelbase.functions.timestamps import utc_timestamp
 from reelbase.operators.common import first_per_key
 from reelbase.schemas import CATALOG_COLUMNS
 
 
-def utc_timestamp(text) -> "Column":
-    """Timestamp of ISO text ending in ``Z`` (UTC); other or unparsable text gives null."""
-    return F.when(text.endswith("Z"), text.try_cast("timestamp"))
-
-
 def typed_catalog(raw: DataFrame) -> DataFrame:
     """Catalog rows with topic and tag lists as arrays and published as a timestamp."""
     return raw.select(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.functions.lists import join_list
+from reelbase.functions.timestamps import utc_format
 from reelbase.operators import candidates as cand
 from reelbase.operators import catalog as cat
 from reelbase.operators.common import cut_lineage, dense_index
@@ -35,7 +36,7 @@ def to_stored(rows: DataFrame, dialect: str = "current") -> DataFrame:
     literals. Published times are written as ISO text in UTC with a ``Z``.
     """
     as_text = join_list if dialect != "extractor" else _list_literal
-    published = F.date_format("published", "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    published = utc_format(F.col("published"))
     return rows.select(*[
         as_text(F.col(c)).alias(c) if c in ("topics", "tags")
         else published.alias(c) if c == "published"

@@ -81,3 +81,17 @@ def test_list_text(spark):
     df = spark.createDataFrame([(c[0],) for c in cases], "t string")
     got = [r.l for r in df.select(parse_list_text(F.col("t")).alias("l")).collect()]
     assert got == [c[1] for c in cases]
+
+
+def test_utc_text_in_any_session_zone(spark):
+    from reelbase.functions.timestamps import utc_format, utc_timestamp
+
+    df = spark.createDataFrame([("2024-01-01T00:30:00Z",), ("2024-01-01T00:30:00",), (None,)], "t string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = df.select(utc_format(utc_timestamp(F.col("t"))).alias("iso"),
+                         utc_format(utc_timestamp(F.col("t")), "yyyy-MM").alias("month")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [tuple(r) for r in rows] == [("2024-01-01T00:30:00Z", "2024-01"), (None, None), (None, None)]
