@@ -54,16 +54,28 @@ def malformed_responses(video_responses: DataFrame, channel_responses: DataFrame
     ).dropDuplicates(["source", "request_id"])
 
 
-def video_items(video_responses: DataFrame) -> DataFrame:
-    """One row per (usable response, item): request_id, fetched_at, requested_ids, item."""
+def video_items(video_responses: DataFrame, drop_copies: bool = False) -> DataFrame:
+    """One row per (usable response, item): request_id, fetched_at, requested_ids, item.
+
+    An id listed twice in one response keeps its first item (an array filter, no
+    shuffle). ``drop_copies`` removes exact re-landed copies of a response first; the
+    callers that keep one item per video id anyway skip that shuffle.
+    """
     usable = video_responses.where(is_usable(video_responses))
+    if drop_copies:
+        usable = usable.distinct()
     parsed = usable.select(
         "request_id", "fetched_at", "requested_ids",
-        F.from_json("body", VIDEO_ITEM_SCHEMA).alias("j"),
+        F.from_json("body", VIDEO_ITEM_SCHEMA)["items"].alias("items"),
+    )
+    ids = F.transform(F.col("items"), lambda it: it["id"])
+    first_of_id = F.filter(
+        F.col("items"),
+        lambda it, i: it["id"].isNotNull() & (F.array_position(ids, it["id"]) == i + 1),
     )
     return parsed.select(
-        "request_id", "fetched_at", "requested_ids", F.explode("j.items").alias("item")
-    ).where(F.col("item.id").isNotNull())
+        "request_id", "fetched_at", "requested_ids", F.explode(first_of_id).alias("item")
+    )
 
 
 def _empty_if_null(values: Column) -> Column:
@@ -113,10 +125,8 @@ def flatten_videos(video_responses: DataFrame, dialect: str = "current") -> Data
 
     Exact re-landed copies of a response share its request_id and count once.
     """
-    items = video_items(video_responses)
-    return items.select("request_id", *flatten_item(F.col("item"), dialect)).dropDuplicates(
-        ["request_id", "video_id"]
-    )
+    items = video_items(video_responses, drop_copies=True)
+    return items.select("request_id", *flatten_item(F.col("item"), dialect))
 
 
 def latest_video_items(video_responses: DataFrame, wanted_ids: DataFrame | None = None,
