@@ -154,7 +154,9 @@ def summary_metrics(raw: DataFrame) -> DataFrame:
         (6, "Total Duplicate Entries", F.col("duplicate_entries").cast("string")),
         (7, "Unique Duplicate Videos", F.col("duplicate_videos").cast("string")),
     ])
-    return dur.unionByName(counts).unionByName(dups).orderBy("order").drop("order")
+    # Eight rows: one partition sorted locally, no range-partitioning pass.
+    return dur.unionByName(counts).unionByName(dups).coalesce(1) \
+        .sortWithinPartitions("order").drop("order")
 
 
 def approx_catalog_counts(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -27,11 +27,11 @@ def run_catalog_report(spark: SparkSession, catalog_raw: DataFrame, out_dir: str
     out = out_dir.rstrip("/")
     # The summary is eight rows; one file keeps them in order.
     summary.coalesce(1).write.option("header", True).csv(f"{out}/summary")
+    # ``sections`` is already sorted by (section, key); a filter keeps that order.
     for section, header in SECTION_KEYS.items():
         (
             sections.where(F.col("section") == section)
             .select(F.col("key").alias(header), *BREAKDOWN_STATS)
-            .orderBy(header)
             .write.option("header", True).csv(f"{out}/{section}")
         )
     return summary, sections

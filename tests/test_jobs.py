@@ -128,3 +128,26 @@ def test_candidates_repeat_per_seed(spark, folder):
             assert r.seed_seq not in rejected
     new = cand.new_video_ids(got, views.known_video_ids(spark, folder))
     assert new.count() <= got.count()
+
+
+def test_report_files(spark, folder):
+    from reelbase.plans.report_job import SECTION_KEYS, run_catalog_report
+
+    out = scratch_path(spark, "t-report")
+    raw = tb.load_raw_catalog(spark, folder)
+    summary, sections = run_catalog_report(spark, raw, out)
+    metrics = [tuple(r) for r in spark.read.option("header", True).csv(f"{out}/summary").collect()]
+    assert metrics == [tuple(r) for r in summary.collect()]
+    assert [m for m, _ in metrics][:3] == ["Total Duration of All Videos", "Total Videos", "Unique Channels"]
+    for section, header in SECTION_KEYS.items():
+        files = sorted(csv_files(spark, f"{out}/{section}"))
+        keys = [r[header] for f in files for r in spark.read.option("header", True).csv(f).collect()]
+        expected = [r.key for r in sections.where(F.col("section") == section).collect()]
+        assert keys == expected
+        assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
+
+
+def csv_files(spark, path):
+    from reelbase.sources.storage import list_files
+
+    return list_files(spark, path, ".csv")
