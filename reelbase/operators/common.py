@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbase.session import checkpoint_root
+from reelbase.session import scratch_path
 
 # Number of hash buckets used to number rows densely without a one-partition window.
 INDEX_BUCKETS = 4096
@@ -50,10 +50,14 @@ def dense_index(df: DataFrame, order_col: str, out_col: str = "idx",
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
 
     Used by iterative plans so their lineage stays short and a lost executor only
-    costs the current step.
+    costs the current step. A written table takes one job (an eager ``checkpoint()``
+    computes the data, then recomputes its last stage to save it) and reads back
+    with column pruning.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
