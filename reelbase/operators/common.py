@@ -49,6 +49,14 @@ def dense_index(df: DataFrame, order_col: str, out_col: str = "idx",
     )
 
 
+def written_table(df: DataFrame, label: str = "table") -> tuple[DataFrame, str]:
+    """Write ``df`` as parquet under the shared checkpoint folder; (read-back, path)."""
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
 
@@ -57,7 +65,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     computes the data, then recomputes its last stage to save it) and reads back
     with column pruning.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return written_table(df)[0]

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbase.operators.common import cut_lineage, first_per_key, latest_per_key
+from reelbase.operators.common import cut_lineage, first_per_key, latest_per_key, written_table
+from reelbase.sources.storage import remove_own_folder
 
 # Page key of a playlist's first page, whose page token is null. Real tokens are
 # printable text, so this control character never collides with one.
@@ -58,7 +59,9 @@ def reached_pages(playlist_items: DataFrame) -> DataFrame:
     visited = links.where(F.col("page") == FIRST_PAGE).select(
         "playlist_id", "page", F.lit(None).cast("string").alias("jump")
     )
-    state = cut_lineage(_tag(visited, VISITED).unionByName(_tag(jumps, JUMP)))
+    state, state_path = written_table(
+        _tag(visited, VISITED).unionByName(_tag(jumps, JUMP)), "walk"
+    )
     for _ in range(rounds):
         visited = state.where(F.col("kind") == VISITED).select("playlist_id", "page")
         jumps = state.where(F.col("kind") == JUMP).select("playlist_id", "page", "jump")
@@ -74,7 +77,12 @@ def reached_pages(playlist_items: DataFrame) -> DataFrame:
                   & (F.col("a.jump") == F.col("b.page")))
             .select(F.col("a.playlist_id"), F.col("a.page"), F.col("b.jump"))
         )
-        state = cut_lineage(_tag(grown, VISITED).unionByName(_tag(doubled, JUMP)))
+        state, new_path = written_table(
+            _tag(grown, VISITED).unionByName(_tag(doubled, JUMP)), "walk"
+        )
+        # The previous round's table was written by this walk and is no longer read.
+        remove_own_folder(playlist_items.sparkSession, state_path)
+        state_path = new_path
     reached = state.where(F.col("kind") == VISITED).select("playlist_id", "page")
     return reached.join(links, ["playlist_id", "page"])
 
