@@ -23,4 +23,4 @@ def run_compaction(spark: SparkSession, workspace: Workspace) -> DataFrame:
 
 def compact_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Compact a fresh workspace started from ``folder``; returns the new catalog."""
-    return run_compaction(spark, Workspace.scratch(spark, folder, "compact"))
+    return run_compaction(spark, Workspace.scratch(spark, folder, "compact", ("catalog",)))

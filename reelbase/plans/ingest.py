@@ -96,12 +96,14 @@ def run_ingest(spark: SparkSession, landed: str, workspace: Workspace,
 
 def ingest_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Current-rules ingest into a fresh workspace started from ``folder``."""
-    return run_ingest(spark, folder, Workspace.scratch(spark, folder, "ingest"), "current")
+    workspace = Workspace.scratch(spark, folder, "ingest", ("catalog",))
+    return run_ingest(spark, folder, workspace, "current")
 
 
 def ingest_videos_legacy(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy-rules ingest (videos and handles routed too) into a fresh workspace."""
-    return run_ingest(spark, folder, Workspace.scratch(spark, folder, "ingest-legacy"), "legacy")
+    workspace = Workspace.scratch(spark, folder, "ingest-legacy", ("catalog",))
+    return run_ingest(spark, folder, workspace, "legacy")
 
 
 def run_harvest(spark: SparkSession, landed: str, workspace: Workspace) -> DataFrame:
@@ -114,4 +116,5 @@ def run_harvest(spark: SparkSession, landed: str, workspace: Workspace) -> DataF
 
 
 def harvest_videos(spark: SparkSession, folder: str) -> DataFrame:
-    return run_harvest(spark, folder, Workspace.scratch(spark, folder, "harvest"))
+    workspace = Workspace.scratch(spark, folder, "harvest", ("catalog",))
+    return run_harvest(spark, folder, workspace)
