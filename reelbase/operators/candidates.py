@@ -30,12 +30,13 @@ def candidate_video_ids(classified: DataFrame, playlist_items: DataFrame,
     ids of their channel search. legacy additionally yields video seeds' own ids and
     expands handles through their top search hit like channel ids.
     """
-    videos = expand_playlists(playlist_items) if playlist_videos is None else playlist_videos
-    by_playlist = (
-        classified.where(F.col("url_type") == "playlist")
-        .join(videos, F.col("identifier") == F.col("playlist_id"))
-        .select("seed_seq", "video_id")
-    )
+    playlist_seeds = classified.where(F.col("url_type") == "playlist")
+    if playlist_videos is None:
+        seeded = playlist_seeds.select(F.col("identifier").alias("playlist_id")).distinct()
+        playlist_videos = expand_playlists(_only_playlists(playlist_items, seeded))
+    by_playlist = playlist_seeds.join(
+        playlist_videos, F.col("identifier") == F.col("playlist_id")
+    ).select("seed_seq", "video_id")
     searched = expand_channels_search(channel_search)
     channel_seeds = classified.where(F.col("url_type") == "channel_id").select(
         "seed_seq", F.col("identifier").alias("channel_id")
@@ -68,16 +69,24 @@ def extractor_candidates(classified: DataFrame, playlist_items: DataFrame,
     ``channels`` is the flattened channel lookup table; a handle is passed on as a
     channel id unresolved, so it only yields videos if a channel has that id.
     """
-    videos = expand_playlists(playlist_items)
+    playlist_seeds = classified.where(F.col("url_type") == "playlist")
+    channel_seeds = classified.where(F.col("url_type") == "channel")
+    seeded_uploads = channels.join(
+        channel_seeds.select(F.col("identifier").alias("channel_id")).distinct(), "channel_id",
+        "left_semi",
+    )
+    wanted = playlist_seeds.select(F.col("identifier").alias("playlist_id")).unionByName(
+        seeded_uploads.select(F.col("uploads_playlist").alias("playlist_id"))
+    ).where(F.col("playlist_id").isNotNull()).distinct()
+    items = _only_playlists(playlist_items, wanted)
+    videos = expand_playlists(items)
     direct = classified.where(F.col("url_type") == "video").select(
         "seed_seq", F.col("identifier").alias("video_id")
     )
-    by_playlist = (
-        classified.where(F.col("url_type") == "playlist")
-        .join(videos, F.col("identifier") == F.col("playlist_id"))
-        .select("seed_seq", "video_id")
-    )
-    uploads = expand_channels_uploads(channels, playlist_items)
+    by_playlist = playlist_seeds.join(
+        videos, F.col("identifier") == F.col("playlist_id")
+    ).select("seed_seq", "video_id")
+    uploads = expand_channels_uploads(seeded_uploads, items)
     by_channel = (
         classified.where(F.col("url_type") == "channel")
         .join(uploads, F.col("identifier") == F.col("channel_id"))
@@ -86,6 +95,11 @@ def extractor_candidates(classified: DataFrame, playlist_items: DataFrame,
     return direct.unionByName(by_playlist).unionByName(by_channel)
 
 
+def _only_playlists(playlist_items: DataFrame, playlist_ids: DataFrame) -> DataFrame:
+    """Landed pages of the given playlists only, so the page walk skips the rest."""
+    return playlist_items.join(playlist_ids, "playlist_id", "left_semi")
+
+
 def new_video_ids(candidates: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Candidate rows whose id is not known; repeated candidates stay repeated."""
     return candidates.join(known_ids, "video_id", "left_anti").select("seed_seq", "video_id")
