@@ -187,7 +187,7 @@ def rejected_inputs(seeds: DataFrame, classified: DataFrame, candidates: DataFra
     return judged.select("seed_seq", "url", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+# ----- DuckDB SQL stating the expected result over the landed tables (for tests) -----
 
 _TRIMMED_URL = r"regexp_replace(url, '^\s+|\s+$', '', 'g')"
 

@@ -63,7 +63,7 @@ def harvest_summary(deduplicated: DataFrame) -> DataFrame:
     )
 
 
-# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+# ----- DuckDB SQL stating the expected result over the landed tables (for tests) -----
 
 DEDUP_KEEP_FIRST_SQL = """
 SELECT * FROM video_catalog

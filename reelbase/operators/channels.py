@@ -99,7 +99,7 @@ def channel_coverage(lookups: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+# ----- DuckDB SQL stating the expected result over the landed tables (for tests) -----
 
 CHANNEL_ROLLUP_SQL = """
 SELECT channel_id, CAST(sum(views) AS BIGINT) AS total_views,

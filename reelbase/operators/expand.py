@@ -42,7 +42,7 @@ def reached_pages(playlist_items: DataFrame) -> DataFrame:
     every page within 2**k steps of the first page is known, so a playlist of P pages
     needs ceil(log2(P)) rounds, each a join keyed by (playlist_id, page) that no hot
     playlist can skew. The visited set and the jump table travel as one state table
-    that is checkpointed to the shared folder every round: one job per round and a
+    that is written as a table in the shared folder every round: one job per round and a
     short lineage.
 
     Returns (playlist_id, page, next_page) per visited page.
@@ -170,7 +170,7 @@ def resolve_handles(handles: DataFrame, handle_search: DataFrame) -> DataFrame:
     return handles.distinct().join(top.select("handle", "channel_id"), "handle", "left")
 
 
-# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+# ----- DuckDB SQL stating the expected result over the landed tables (for tests) -----
 
 EXPAND_CHANNELS_SEARCH_SQL = """
 SELECT DISTINCT channel_id, video_id FROM channel_search WHERE video_id IS NOT NULL

@@ -194,7 +194,7 @@ def approx_length_quantiles(raw: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+# ----- DuckDB SQL stating the expected result over the landed tables (for tests) -----
 
 def _label_sql(x: str) -> str:
     """SQL text of the human label of a seconds expression."""

@@ -186,7 +186,7 @@ def category_ids(video_responses: DataFrame) -> DataFrame:
     )
 
 
-# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+# ----- DuckDB SQL stating the expected result over the landed tables (for tests) -----
 
 MALFORMED_RESPONSES_SQL = """
 SELECT DISTINCT source, request_id, http_status,

@@ -59,7 +59,7 @@ __all__ = [
 ]
 
 
-# ----- DuckDB reference SQL over the landed tables (used by the tests) ---------------
+# ----- DuckDB SQL stating the expected result over the landed tables (for tests) -----
 
 LOAD_SEED_URLS_SQL = "SELECT seed_seq, url FROM seed_urls"
 

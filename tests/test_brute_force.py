@@ -1,4 +1,4 @@
-"""Queries without reference SQL against plain-Python versions of their rules."""
+"""Queries without expected-result SQL against plain-Python versions of their rules."""
 
 import datetime as dt
 import json
