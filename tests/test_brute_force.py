@@ -283,3 +283,72 @@ def test_channel_tables(spark, folder):
     for cid in stored:
         if cid not in new:
             assert merged[cid].total_views == stored[cid]["total_views"]
+
+
+def _walked(spark, folder):
+    """Playlist rows as the page walk yields them (checked on its own elsewhere)."""
+    out = {}
+    for r in views.expand_playlists(spark, folder).collect():
+        out.setdefault(r.playlist_id, []).append(r.video_id)
+    return out
+
+
+def test_legacy_candidates(spark, folder):
+    from reelbase.operators import candidates as cand
+    from reelbase.sources import tables as tb
+
+    playlists = _walked(spark, folder)
+    search = {}
+    for r in table(folder, "channel_search"):
+        if r["video_id"] is not None:
+            search.setdefault(r["channel_id"], set()).add(r["video_id"])
+    hits = table(folder, "handle_search")
+
+    def resolve(handle):
+        rows = [r for r in hits if r["handle"] == handle]
+        if not rows:
+            return None
+        latest = max(naive(r["fetched_at"]) for r in rows)
+        return min((r["hit_rank"], r["channel_id"]) for r in rows
+                   if naive(r["fetched_at"]) == latest)[1]
+
+    expected = []
+    for r in table(folder, "seed_urls"):
+        kind, ident = legacy_rule(r["url"])
+        if kind == "playlist":
+            expected += [(r["seed_seq"], v) for v in playlists.get(ident, [])]
+        elif kind == "video":
+            expected.append((r["seed_seq"], ident))
+        elif kind in ("channel_id", "handle"):
+            channel = ident if kind == "channel_id" else resolve(ident)
+            expected += [(r["seed_seq"], v) for v in search.get(channel, set())]
+    seeds = tb.load_seed_urls(spark, folder)
+    got = cand.candidate_video_ids(
+        cand.classify_urls(seeds, "legacy"), tb.read_table(spark, folder, "playlist_items"),
+        tb.read_table(spark, folder, "channel_search"), tb.read_table(spark, folder, "handle_search"),
+        "legacy",
+    )
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+
+
+def test_extractor_candidates(spark, folder):
+    from reelbase.operators import candidates as cand
+    from reelbase.sources import tables as tb
+
+    playlists = _walked(spark, folder)
+    uploads = {r.channel_id: r.uploads_playlist for r in views.flatten_channels(spark, folder).collect()}
+    expected = []
+    for r in table(folder, "seed_urls"):
+        kind, ident = extractor_rule(r["url"])
+        if kind == "video":
+            expected.append((r["seed_seq"], ident))
+        elif kind == "playlist":
+            expected += [(r["seed_seq"], v) for v in playlists.get(ident, [])]
+        elif kind == "channel" and uploads.get(ident):
+            expected += [(r["seed_seq"], v) for v in playlists.get(uploads[ident], [])]
+    lookups = views.flatten_channels(spark, folder)
+    got = cand.extractor_candidates(
+        cand.classify_urls(tb.load_seed_urls(spark, folder), "extractor"),
+        tb.read_table(spark, folder, "playlist_items"), lookups,
+    )
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
