@@ -54,10 +54,12 @@ def breakdown(rows: DataFrame, key: Column, key_name: str) -> DataFrame:
 
 
 def language_distribution(raw: DataFrame) -> DataFrame:
+    """Breakdown by audio language (exact text)."""
     return breakdown(raw, F.col("audio_language"), "audio_language")
 
 
 def category_distribution(raw: DataFrame) -> DataFrame:
+    """Breakdown by category (exact text)."""
     return breakdown(raw, F.col("category"), "category")
 
 

@@ -32,6 +32,7 @@ def is_valid_json(body: Column) -> Column:
 
 
 def is_usable(df: DataFrame) -> Column:
+    """Status 200 and a body that is one complete JSON value."""
     return (F.col("http_status") == 200) & is_valid_json(F.col("body"))
 
 

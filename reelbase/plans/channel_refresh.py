@@ -17,6 +17,7 @@ from reelbase.sources import tables as tb
 
 def run_refresh_channels(spark: SparkSession, landed: str, workspace: Workspace,
                          full: bool = False) -> DataFrame:
+    """Merge new (or, with ``full``, all) catalog channels into a new table version."""
     catalog_raw = workspace.catalog.read()
     stored = workspace.channels.read()
     lookups = flatten_channels(tb.read_table(spark, landed, "channel_responses"))
@@ -27,10 +28,12 @@ def run_refresh_channels(spark: SparkSession, landed: str, workspace: Workspace,
 
 
 def refresh_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Add unseen catalog channels in a fresh workspace; returns the new table."""
     return run_refresh_channels(spark, folder, Workspace.scratch(spark, folder, "channels"))
 
 
 def refresh_channels_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute every catalog channel in a fresh workspace; returns the new table."""
     return run_refresh_channels(
         spark, folder, Workspace.scratch(spark, folder, "channels-full"), full=True
     )

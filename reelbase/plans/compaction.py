@@ -14,6 +14,7 @@ from reelbase.plans.workspace import Workspace
 
 
 def run_compaction(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """Write the keep-first catalog as a new version; returns that version."""
     before = workspace.catalog.read()
     audit = cat.dedup_audit(before)
     audit.write.parquet(workspace.run_folder("compaction_audit"))

@@ -116,5 +116,6 @@ def run_harvest(spark: SparkSession, landed: str, workspace: Workspace) -> DataF
 
 
 def harvest_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Extractor-rules harvest into a fresh workspace; returns the summary row."""
     workspace = Workspace.scratch(spark, folder, "harvest", ("catalog",))
     return run_harvest(spark, folder, workspace)

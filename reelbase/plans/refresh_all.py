@@ -34,4 +34,5 @@ def run_refresh_all(spark: SparkSession, landed: str, workspace: Workspace,
 
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The chained run in a fresh workspace; returns the steps that ran."""
     return run_refresh_all(spark, folder, Workspace.scratch(spark, folder, "refresh-all"))

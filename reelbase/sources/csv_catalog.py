@@ -71,6 +71,7 @@ def export_channels_csv(channels: DataFrame, out_dir: str) -> None:
 
 
 def read_channels_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a channel CSV written by ``export_channels_csv``."""
     schema = T.StructType([
         T.StructField("channel_id", T.StringType()),
         T.StructField("channel_name", T.StringType()),

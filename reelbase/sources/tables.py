@@ -10,6 +10,7 @@ from reelbase.sources.storage import path_exists
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of one landed table inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

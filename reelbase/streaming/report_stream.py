@@ -21,6 +21,7 @@ from reelbase.sources.storage import list_children
 def start_report_stream(spark: SparkSession, source_dir: str, out_dir: str,
                         checkpoint_dir: str, glob: str = "*.parquet",
                         available_now: bool = True):
+    """Start the running per-language aggregation; returns the StreamingQuery."""
     rows = (
         spark.readStream.schema(CATALOG_SCHEMA)
         .option("pathGlobFilter", glob)
@@ -56,6 +57,7 @@ def current_report(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def catalog_report_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the catalog of ``folder`` to completion; returns the report."""
     root = scratch_path(spark, "report-stream")
     query = start_report_stream(
         spark, folder, f"{root}/out", f"{root}/checkpoint", glob="video_catalog.parquet"
