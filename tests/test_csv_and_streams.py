@@ -74,3 +74,52 @@ def test_report_stream_equals_batch(spark, folder):
     got = current_report(spark, f"{root}/out").collect()
     expected = rep.language_distribution(tb.load_raw_catalog(spark, folder)).collect()
     assert got == expected
+
+
+def _land_in_two_parts(spark, df, key, root):
+    """Split a landed table into two parquet folders by a hash of ``key``."""
+    parts = []
+    for part in (0, 1):
+        path = f"{root}/part{part}"
+        df.where(F.pmod(F.xxhash64(key), F.lit(2)) == part).write.parquet(path)
+        parts.append(path)
+    return parts
+
+
+def _move_files(spark, src, dst):
+    from reelbase.sources.storage import _fs, list_files
+
+    fs, _ = _fs(spark, dst)
+    jvm = spark.sparkContext._jvm
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(dst))
+    for i, path in enumerate(list_files(spark, src, ".parquet")):
+        fs.rename(jvm.org.apache.hadoop.fs.Path(path),
+                  jvm.org.apache.hadoop.fs.Path(f"{dst}/{src.rsplit('/', 1)[-1]}-{i}.parquet"))
+
+
+def test_ingest_stream_restart_with_more_files(spark, folder):
+    root = scratch_path(spark, "t-stream")
+    responses = tb.read_table(spark, folder, "video_responses")
+    known = tb.known_video_ids(tb.load_raw_catalog(spark, folder))
+    first, second = _land_in_two_parts(spark, responses, "request_id", f"{root}/staging")
+    source = f"{root}/landing"
+    _move_files(spark, first, source)
+    start_ingest_stream(spark, source, known, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    _move_files(spark, second, source)
+    start_ingest_stream(spark, source, known, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    got = arrived_videos(spark, f"{root}/out")
+    expected = latest_video_items(responses).join(known, "video_id", "left_anti")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_report_stream_restart_with_more_files(spark, folder):
+    root = scratch_path(spark, "t-stream")
+    raw = tb.load_raw_catalog(spark, folder)
+    first, second = _land_in_two_parts(spark, raw, "ingest_seq", f"{root}/staging")
+    source = f"{root}/landing"
+    _move_files(spark, first, source)
+    start_report_stream(spark, source, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    _move_files(spark, second, source)
+    start_report_stream(spark, source, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    got = current_report(spark, f"{root}/out").collect()
+    assert got == rep.language_distribution(raw).collect()
