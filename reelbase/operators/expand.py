@@ -36,6 +36,14 @@ def _page_links(playlist_items: DataFrame) -> DataFrame:
 def reached_pages(playlist_items: DataFrame) -> DataFrame:
     """Pages visited by walking each playlist's chain from its first page.
 
+    Returns (playlist_id, page, next_page) per visited page; see ``walk_page_chains``.
+    """
+    return walk_page_chains(playlist_items)[1]
+
+
+def walk_page_chains(playlist_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Walk each playlist's page chain from its first page.
+
     The walk follows next_page_token to the page with that token and stops at a null
     token, a token no landed page has, or a page already visited. Instead of one join
     per page, it doubles the jump length every round (pointer jumping): after round k
@@ -45,7 +53,8 @@ def reached_pages(playlist_items: DataFrame) -> DataFrame:
     that is written as a table in the shared folder every round: one job per round and a
     short lineage.
 
-    Returns (playlist_id, page, next_page) per visited page.
+    Returns (landed pages, visited pages), both as (playlist_id, page, next_page): one
+    row per landed page (its latest copy), and the subset the walk reached.
     """
     links = cut_lineage(_page_links(playlist_items))
     longest = links.groupBy("playlist_id").count().agg(F.max("count")).first()[0] or 0
@@ -84,7 +93,7 @@ def reached_pages(playlist_items: DataFrame) -> DataFrame:
         remove_own_folder(playlist_items.sparkSession, state_path)
         state_path = new_path
     reached = state.where(F.col("kind") == VISITED).select("playlist_id", "page")
-    return reached.join(links, ["playlist_id", "page"])
+    return links, reached.join(links, ["playlist_id", "page"])
 
 
 def _tag(df: DataFrame, kind: str) -> DataFrame:
@@ -106,33 +115,32 @@ def expand_playlists(playlist_items: DataFrame, pages: DataFrame | None = None)
     return _items_on(playlist_items, pages)
 
 
-def follow_page_chains(playlist_items: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """Per playlist: pages and items reached, whether the chain ended cleanly, orphans."""
-    pages = reached_pages(playlist_items) if pages is None else pages
-    per_playlist = pages.groupBy("playlist_id").agg(
-        F.count(F.lit(1)).alias("pages_reached"),
-        F.max(F.col("next_page").isNull().cast("int")).alias("_ended"),
+def follow_page_chains(playlist_items: DataFrame) -> DataFrame:
+    """Per playlist: pages and items reached, whether the chain ended cleanly, orphans.
+
+    Page counts come from one aggregation over the page-level table (one row per
+    landed page, a fiftieth of the item rows) flagged with the walk's result.
+    """
+    links, pages = walk_page_chains(playlist_items)
+    flagged = links.join(
+        pages.select("playlist_id", "page", F.lit(True).alias("_reached")),
+        ["playlist_id", "page"], "left",
+    )
+    reached = F.col("_reached").isNotNull()
+    per_playlist = flagged.groupBy("playlist_id").agg(
+        F.count(F.when(reached, F.lit(1))).alias("pages_reached"),
+        F.max(reached & F.col("next_page").isNull()).alias("_ended"),
+        F.count(F.when(~reached & (F.col("page") != FIRST_PAGE), F.lit(1))).alias("orphan_pages"),
     )
     items = _items_on(playlist_items, pages).groupBy("playlist_id").agg(
         F.count(F.lit(1)).alias("items_reached")
     )
-    tokens = playlist_items.where(F.col("page_token").isNotNull()).select(
-        "playlist_id", F.col("page_token").alias("page")
-    ).distinct()
-    orphans = tokens.join(pages.select("playlist_id", "page"), ["playlist_id", "page"], "left_anti") \
-        .groupBy("playlist_id").agg(F.count(F.lit(1)).alias("orphan_pages"))
-    playlists = playlist_items.select("playlist_id").distinct()
-    return (
-        playlists.join(per_playlist, "playlist_id", "left")
-        .join(items, "playlist_id", "left")
-        .join(orphans, "playlist_id", "left")
-        .select(
-            "playlist_id",
-            F.coalesce("pages_reached", F.lit(0)).cast("bigint").alias("pages_reached"),
-            F.coalesce("items_reached", F.lit(0)).cast("bigint").alias("items_reached"),
-            F.coalesce(F.col("_ended") == 1, F.lit(False)).alias("complete"),
-            F.coalesce("orphan_pages", F.lit(0)).cast("bigint").alias("orphan_pages"),
-        )
+    return per_playlist.join(items, "playlist_id", "left").select(
+        "playlist_id",
+        F.col("pages_reached").cast("bigint").alias("pages_reached"),
+        F.coalesce("items_reached", F.lit(0)).cast("bigint").alias("items_reached"),
+        F.col("_ended").alias("complete"),
+        F.col("orphan_pages").cast("bigint").alias("orphan_pages"),
     )
 
 
