@@ -39,3 +39,33 @@ def test_results_ignore_partitioning(spark, scale):
     for op in (rep.sectioned_breakdowns, rep.duplicate_summary, rep.duration_summary,
                cat.dedup_keep_first, cat.dedup_audit, ch.channel_rollup, ch.channel_vocabulary):
         _same(op(shuffled), op(one))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keep_first_limits_before_the_shuffle(spark):
+    """A hot id (or a pile of exact copies) leaves each map task as a single row."""
+    raw = tb.load_raw_catalog(spark, data_dir("sf0.001"))
+    plan = _plan(cat.dedup_keep_first(raw))
+    assert plan.count("WindowGroupLimit") >= 2
+    limit_at = plan.rfind("WindowGroupLimit")
+    exchange_at = plan.rfind("Exchange hashpartitioning(video_id")
+    assert 0 <= exchange_at < limit_at
+
+
+def test_breakdowns_aggregate_before_the_shuffle(spark):
+    """A dominant language is pre-aggregated map-side: partial and final aggregates."""
+    raw = tb.load_raw_catalog(spark, data_dir("sf0.001"))
+    plan = _plan(rep.sectioned_breakdowns(raw))
+    assert plan.count("HashAggregate") >= 2
+    assert "SortAggregate" not in plan
+
+
+def test_channel_distinct_counts_are_two_level(spark):
+    """Distinct videos per channel shuffle on (channel, video) before the channel."""
+    raw = tb.load_raw_catalog(spark, data_dir("sf0.001"))
+    plan = _plan(ch.channel_rollup(raw))
+    assert "hashpartitioning(channel_id#" in plan and "video_id#" in plan
+    assert plan.count("HashAggregate") >= 4
