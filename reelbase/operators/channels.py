@@ -30,33 +30,28 @@ def channel_vocabulary(raw: DataFrame) -> DataFrame:
     """Per non-null channel: sorted sets of tag and topic pieces (split on ',').
 
     Pieces are made distinct per (channel, kind, piece) first, a shuffle spread over
-    all three columns, so the per-channel collection only sees distinct pieces.
+    all three columns, so the per-channel collection only sees distinct pieces. Every
+    row also contributes an empty marker, so a channel without pieces still gets a row
+    (with empty sets) without a separate join.
     """
     rows = raw.where(F.col("channel_id").isNotNull())
+    texts = F.array(
+        F.struct(F.lit("tags").alias("kind"), F.col("tags").alias("text")),
+        F.struct(F.lit("topics").alias("kind"), F.col("topics").alias("text")),
+    )
     pieces = (
-        rows.select(
-            "channel_id",
-            F.explode(F.array(
-                F.struct(F.lit("tags").alias("kind"), F.col("tags").alias("text")),
-                F.struct(F.lit("topics").alias("kind"), F.col("topics").alias("text")),
-            )).alias("p"),
-        )
+        rows.select("channel_id", F.explode(texts).alias("p"))
         .where(F.col("p.text").isNotNull())
         .select("channel_id", F.col("p.kind").alias("kind"),
                 F.explode(F.split(F.col("p.text"), ",", -1)).alias("piece"))
-        .distinct()
     )
-    sets = pieces.groupBy("channel_id").agg(
+    markers = rows.select("channel_id", F.lit("none").alias("kind"),
+                          F.lit(None).cast("string").alias("piece"))
+    distinct = pieces.unionByName(markers).distinct()
+    return distinct.groupBy("channel_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("kind") == "tags", F.col("piece")))).alias("tags"),
         F.array_sort(F.collect_list(F.when(F.col("kind") == "topics", F.col("piece")))).alias("topics"),
     )
-    empty = F.array().cast("array<string>")
-    return (
-        rows.select("channel_id").distinct()
-        .join(sets, "channel_id", "left")
-        .select("channel_id", F.coalesce("tags", empty).alias("tags"),
-                F.coalesce("topics", empty).alias("topics"))
-    )
 
 
 def channel_profiles(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.operators.common import latest_per_key
+from reelbase.operators.common import cut_lineage, latest_per_key
 from reelbase.operators.responses import flatten_item, is_usable, video_items
 from reelbase.schemas import VIDEO_COLUMNS, VIDEO_RESPONSE_SCHEMA
 from reelbase.session import scratch_path
@@ -64,7 +64,8 @@ def arrived_videos(spark: SparkSession, out_dir: str) -> DataFrame:
 def ingest_videos_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed video responses of ``folder`` to completion; return the view."""
     root = scratch_path(spark, "ingest-stream")
-    known = tb.known_video_ids(tb.load_raw_catalog(spark, folder))
+    # Written once as a narrow table, so micro-batches do not re-scan the catalog.
+    known = cut_lineage(tb.known_video_ids(tb.load_raw_catalog(spark, folder)))
     query = start_ingest_stream(
         spark, folder, known, f"{root}/out", f"{root}/checkpoint", glob="video_responses.parquet"
     )
