@@ -109,8 +109,10 @@ def scan_catalog(spark: SparkSession, folder: str, require: str | None = None,
     Files are grouped by trimmed header and each group is read with its own column
     order; absent columns are null. Only the header line of each file is read on the
     driver (concurrently); the rows are read by Spark. ``require`` skips whole files
-    whose header lacks that name. ``tolerant`` skips whole files with any row that fails to parse. A
-    folder without files gives an empty table. Adds ``source_file``.
+    whose header lacks that name. ``tolerant`` skips whole files that fail to parse:
+    a row with more fields than the header, or broken quoting; short rows are kept
+    with the missing fields null. A folder without files gives an empty table. Adds
+    ``source_file``.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     paths = list_files(spark, folder, ".csv")
@@ -129,15 +131,23 @@ def scan_catalog(spark: SparkSession, folder: str, require: str | None = None,
         fields = [T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))]
         reader = spark.read.options(**CSV_OPTIONS)
         if tolerant:
-            fields.append(T.StructField("_corrupt", T.StringType()))
-            reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
+            # One column more than the header catches rows with extra fields; the raw
+            # record text (kept by Spark for every row that does not fill the wider
+            # schema) shows broken quoting as an odd number of quote characters.
+            fields += [T.StructField("_extra", T.StringType()),
+                       T.StructField("_raw", T.StringType())]
+            reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_raw")
         df = reader.schema(T.StructType(fields)).csv(paths).withColumn(
             "source_file", F.col("_metadata.file_path")
         )
         if tolerant:
+            quotes = F.length("_raw") - F.length(F.regexp_replace("_raw", '"', ""))
+            df = df.withColumn(
+                "_bad", F.col("_extra").isNotNull() | (F.coalesce(quotes, F.lit(0)) % 2 == 1)
+            ).drop("_extra", "_raw")
             df = cut_lineage(df)
-            bad = df.where(F.col("_corrupt").isNotNull()).select("source_file").distinct()
-            df = df.join(bad, "source_file", "left_anti").drop("_corrupt")
+            bad = df.where(F.col("_bad")).select("source_file").distinct()
+            df = df.join(bad, "source_file", "left_anti").drop("_bad")
         named = df.select(
             "source_file",
             *[F.col(f"_c{i}").alias(HEADER_TO_COLUMN[h])
