@@ -103,7 +103,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def scan_catalog(spark: SparkSession, folder: str, require: str | None = None,
-                 tolerant: bool = False) -> DataFrame:
+                 tolerant: bool = False, with_position: bool = False) -> DataFrame:
     """Read every top-level ``*.csv`` file of ``folder`` into the twelve catalog columns.
 
     Files are grouped by trimmed header and each group is read with its own column
@@ -124,7 +124,7 @@ def scan_catalog(spark: SparkSession, folder: str, require: str | None = None,
 
     target = T.StructType(
         [T.StructField(c, T.StringType()) for c in CATALOG_COLUMNS[:12]]
-        + [T.StructField("source_file", T.StringType())]
+        + [T.StructField("source_file", T.StringType()), T.StructField("_pos", T.LongType())]
     )
     result = spark.createDataFrame([], target)
     for header, paths in sorted(groups.items()):
@@ -137,9 +137,12 @@ def scan_catalog(spark: SparkSession, folder: str, require: str | None = None,
             fields += [T.StructField("_extra", T.StringType()),
                        T.StructField("_raw", T.StringType())]
             reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_raw")
-        df = reader.schema(T.StructType(fields)).csv(paths).withColumn(
-            "source_file", F.col("_metadata.file_path")
-        )
+        df = reader.schema(T.StructType(fields)).csv(paths).withColumns({
+            "source_file": F.col("_metadata.file_path"),
+            # Taken on the scan itself: a multi-line CSV file is never split, so ids
+            # grow with the line order inside each file.
+            "_pos": F.monotonically_increasing_id(),
+        })
         if tolerant:
             quotes = F.length("_raw") - F.length(F.regexp_replace("_raw", '"', ""))
             df = df.withColumn(
@@ -149,14 +152,41 @@ def scan_catalog(spark: SparkSession, folder: str, require: str | None = None,
             bad = df.where(F.col("_bad")).select("source_file").distinct()
             df = df.join(bad, "source_file", "left_anti").drop("_bad")
         named = df.select(
-            "source_file",
+            "source_file", "_pos",
             *[F.col(f"_c{i}").alias(HEADER_TO_COLUMN[h])
               for i, h in enumerate(header) if h in HEADER_TO_COLUMN],
         )
         result = result.unionByName(named, allowMissingColumns=True)
     return result.select(
         *[_long(c) if c in _LONG_COLUMNS else F.col(c) for c in CATALOG_COLUMNS[:12]],
-        "source_file",
+        "source_file", *(["_pos"] if with_position else []),
+    )
+
+
+# Rows per file are counted in the low bits of ingest_seq; the file rank goes above.
+_FILE_SHIFT = 32
+# File-rank tables up to this many files are broadcast; larger ones are joined normally.
+_BROADCAST_FILES = 100_000
+
+
+def import_catalog_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows of a CSV folder with an ingest_seq in file-name, then line, order.
+
+    CSV catalogs carry no append order, so "first row per video id" follows the order
+    of file names and, inside a file, of lines. The line position is the distance of
+    the row's scan id from the smallest scan id of its file; the file rank comes from
+    the sorted file list. Both live in a per-file table (one row per file), broadcast
+    when the file count, known from the listing, is small enough.
+    """
+    rows = scan_catalog(spark, folder, with_position=True)
+    files = sorted(list_files(spark, folder, ".csv"))
+    ranks = spark.createDataFrame(list(enumerate(files)), "file_rank long, source_file string")
+    starts = rows.groupBy("source_file").agg(F.min("_pos").alias("_start")).join(ranks, "source_file")
+    if len(files) <= _BROADCAST_FILES:
+        starts = F.broadcast(starts)
+    seq = F.shiftleft(F.col("file_rank"), _FILE_SHIFT) + (F.col("_pos") - F.col("_start"))
+    return rows.join(starts, "source_file").select(
+        *CATALOG_COLUMNS[:12], seq.alias("ingest_seq")
     )
 
 
