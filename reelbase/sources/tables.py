@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbase.schemas import CATALOG_SCHEMA, CHANNEL_SCHEMA, SEED_SCHEMA, TABLE_SCHEMAS
-from reelbase.sources.storage import path_exists
+from reelbase.sources.storage import list_files, path_exists
 
 
 def table_path(folder: str, name: str) -> str:
@@ -65,3 +65,34 @@ __all__ = [
 LOAD_SEED_URLS_SQL = "SELECT seed_seq, url FROM seed_urls"
 
 KNOWN_VIDEO_IDS_SQL = "SELECT DISTINCT video_id FROM video_catalog WHERE video_id IS NOT NULL"
+
+
+def load_seed_lines(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataFrame:
+    """Seeds kept as text files, one url per line, as (seed_seq, url).
+
+    seed_seq follows file names, then line order. Text files are split across tasks,
+    so a line's position is counted inside its split (scan ids grow with the lines of
+    a split) and shifted by the number of lines in the file's earlier splits, taken
+    from a per-split count table (one row per split).
+    """
+    files = sorted(list_files(spark, folder, suffix))
+    if not files:
+        return spark.createDataFrame([], "seed_seq long, url string")
+    lines = spark.read.text(files).select(
+        F.col("value").alias("url"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+    )
+    splits = lines.groupBy("file", "block").agg(
+        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n")
+    )
+    ranks = spark.createDataFrame(list(enumerate(files)), "file_rank long, file string")
+    offsets = splits.join(ranks, "file").select(
+        "file", "block", "first_pos", "file_rank",
+        (F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")).alias("before"),
+    )
+    line_no = F.col("before") + F.col("pos") - F.col("first_pos")
+    return lines.join(offsets, ["file", "block"]).select(
+        (F.shiftleft(F.col("file_rank"), 32) + line_no).alias("seed_seq"), "url"
+    )

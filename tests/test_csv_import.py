@@ -70,3 +70,24 @@ def test_workspace_from_csv_catalog(spark):
     ws.import_csv_catalog(root)
     compacted = {(r.video_id, r.title) for r in run_compaction(spark, ws).collect()}
     assert compacted == {("x", "first"), ("y", "y")}
+
+
+def test_seed_lines_keep_file_and_line_order(spark):
+    from reelbase.sources.tables import load_seed_lines
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up seed links; b.txt is written first but sorts after a.txt.
+    b_lines = [f"https://www.tubeplex.example/playlist?list=PLb{i:04d}" for i in range(300)]
+    a_lines = ["  https://www.tubeplex.example/@name  ", "", "not a link"] + \
+        [f"https://www.tubeplex.example/watch?v=a{i:09d}" for i in range(500)]
+    for name, lines in (("b.txt", b_lines), ("a.txt", a_lines)):
+        with open(os.path.join(root, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")  # forces many splits
+        rows = load_seed_lines(spark, root).orderBy("seed_seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [r.url for r in rows] == a_lines + b_lines
+    assert len({r.seed_seq for r in rows}) == len(rows)
