@@ -37,3 +37,9 @@ def refresh_channels_full(spark: SparkSession, folder: str) -> DataFrame:
     return run_refresh_channels(
         spark, folder, Workspace.scratch(spark, folder, "channels-full"), full=True
     )
+
+
+def upsert_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the enriched new channels into the stored table, written as a new version
+    in a fresh workspace; returns the merged table."""
+    return run_refresh_channels(spark, folder, Workspace.scratch(spark, folder, "upsert"))

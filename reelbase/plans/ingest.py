@@ -19,6 +19,7 @@ from reelbase.operators import candidates as cand
 from reelbase.operators import catalog as cat
 from reelbase.operators.common import cut_lineage, dense_index
 from reelbase.operators.responses import flatten_channels, latest_video_items
+from reelbase.plans.quarantine import quarantined_rows
 from reelbase.plans.workspace import Workspace
 from reelbase.schemas import CATALOG_COLUMNS, VIDEO_COLUMNS
 from reelbase.sources import tables as tb
@@ -89,6 +90,9 @@ def run_ingest(spark: SparkSession, landed: str, workspace: Workspace,
     rows, rejected = new_catalog_rows(spark, landed, catalog_raw, dialect)
     rows = cut_lineage(rows)
     rejected.write.parquet(workspace.run_folder("rejected_seeds"))
+    quarantined_rows(tb.read_table(spark, landed, "video_responses")).write.parquet(
+        workspace.run_folder("quarantine")
+    )
     if not rows.isEmpty():
         workspace.catalog.append(to_stored(rows, dialect))
     return rows

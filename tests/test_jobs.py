@@ -151,3 +151,21 @@ def csv_files(spark, path):
     from reelbase.sources.storage import list_files
 
     return list_files(spark, path, ".csv")
+
+
+def test_quarantine_written_apart(spark, folder):
+    from reelbase.plans.quarantine import run_quarantine
+
+    ws = Workspace(spark, scratch_path(spark, "t-quarantine"))
+    got = run_quarantine(spark, folder, ws)
+    expected = views.malformed_responses(spark, folder)
+    assert sorted(map(repr, got.select(*expected.columns).collect())) == \
+        sorted(map(repr, expected.collect()))
+    assert "body" in got.columns
+
+
+def test_upsert_writes_a_version(spark, folder):
+    from reelbase.plans.channel_refresh import upsert_channels
+
+    got = upsert_channels(spark, folder)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, views.upsert_channels(spark, folder).collect()))
