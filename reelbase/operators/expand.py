@@ -68,24 +68,17 @@ def walk_page_chains(playlist_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     visited = links.where(F.col("page") == FIRST_PAGE).select(
         "playlist_id", "page", F.lit(None).cast("string").alias("jump")
     )
+    # The first doubling is built from ``links`` directly, in the same job that writes
+    # the initial state, so a walk of r rounds runs r jobs after the page table.
+    if rounds:
+        visited, jumps = _double(visited.select("playlist_id", "page"), jumps)
     state, state_path = written_table(
         _tag(visited, VISITED).unionByName(_tag(jumps, JUMP)), "walk"
     )
-    for _ in range(rounds):
+    for _ in range(max(rounds - 1, 0)):
         visited = state.where(F.col("kind") == VISITED).select("playlist_id", "page")
         jumps = state.where(F.col("kind") == JUMP).select("playlist_id", "page", "jump")
-        stepped = visited.join(jumps, ["playlist_id", "page"]).select(
-            "playlist_id", F.col("jump").alias("page")
-        )
-        grown = visited.unionByName(stepped).distinct().withColumn(
-            "jump", F.lit(None).cast("string")
-        )
-        doubled = (
-            jumps.alias("a")
-            .join(jumps.alias("b"), (F.col("a.playlist_id") == F.col("b.playlist_id"))
-                  & (F.col("a.jump") == F.col("b.page")))
-            .select(F.col("a.playlist_id"), F.col("a.page"), F.col("b.jump"))
-        )
+        grown, doubled = _double(visited, jumps)
         state, new_path = written_table(
             _tag(grown, VISITED).unionByName(_tag(doubled, JUMP)), "walk"
         )
@@ -96,6 +89,23 @@ def walk_page_chains(playlist_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return links, reached.join(links, ["playlist_id", "page"])
 
 
+def _double(visited: DataFrame, jumps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One round: pages within twice the reach, and jumps of twice the length."""
+    stepped = visited.join(jumps, ["playlist_id", "page"]).select(
+        "playlist_id", F.col("jump").alias("page")
+    )
+    grown = visited.unionByName(stepped).distinct().withColumn(
+        "jump", F.lit(None).cast("string")
+    )
+    doubled = (
+        jumps.alias("a")
+        .join(jumps.alias("b"), (F.col("a.playlist_id") == F.col("b.playlist_id"))
+              & (F.col("a.jump") == F.col("b.page")))
+        .select(F.col("a.playlist_id"), F.col("a.page"), F.col("b.jump"))
+    )
+    return grown, doubled
+
+
 def _tag(df: DataFrame, kind: str) -> DataFrame:
     return df.select(F.lit(kind).alias("kind"), "playlist_id", "page", "jump")
 
