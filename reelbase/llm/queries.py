@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.llm import bpe, language_id, pseudonyms, source_mix, token_blocks, toxicity
+from reelbase.llm import (
+    bpe, language_id, permutation_index, pseudonyms, source_mix, token_blocks, toxicity,
+    vector_links,
+)
 from reelbase.operators.common import cut_lineage
 from reelbase.session import scratch_path
 
@@ -68,3 +71,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs.drop("lang"), model).select(
         "doc_id", (F.coalesce(id_remainder(4), F.lit(0)) == 2).alias("held_out"), "lang_pred",
         F.col("lang_score").alias("score"), "span_langs", "span_ends")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth vector."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    return permutation_index.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of 0.9 or more."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    return vector_links.linked_vectors(vectors, threshold=0.9)
