@@ -35,7 +35,7 @@ BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 # Entries a worker keeps in each memo before it starts afresh; bounds its memory only.
-MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 250_000
 # Above every merge rank.
 NO_MERGE = 1 << 40
 # Below this character every text is in NFC, and letter classes agree in all libraries.

@@ -33,7 +33,7 @@ TRIGRAM_BITS = 16
 # A script counts as a language's own from this share of its training letters.
 SCRIPT_SHARE = 0.01
 # Words a worker remembers the scores of before it starts afresh; bounds its memory only.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 250_000
 # First character of each range of letters, and the script that goes on from there.
 SCRIPTS = [
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"),
