@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.llm import (
-    bpe, language_id, permutation_index, pseudonyms, source_mix, token_blocks, toxicity,
-    vector_links,
+    bpe, language_id, permutation_index, pseudonyms, shingle_join, source_mix,
+    token_blocks, toxicity, vector_links,
 )
 from reelbase.operators.common import cut_lineage
 from reelbase.session import scratch_path
@@ -83,3 +83,9 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of embeddings with a cosine of 0.9 or more."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
     return vector_links.linked_vectors(vectors, threshold=0.9)
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word shingles."""
+    return shingle_join.similar_documents(documents(spark, folder), words=4, percent=85).select(
+        "doc_id", "n_shingles", "component_id")
