@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.llm import (
-    bpe, language_id, permutation_index, pseudonyms, shingle_join, source_mix,
-    token_blocks, toxicity, vector_links,
+    bpe, language_id, permutation_index, pseudonyms, repeated_passages,
+    shingle_join, source_mix, token_blocks, toxicity, vector_links,
 )
 from reelbase.operators.common import cut_lineage
 from reelbase.session import scratch_path
@@ -89,3 +89,9 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word shingles."""
     return shingle_join.similar_documents(documents(spark, folder), words=4, percent=85).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur again."""
+    return repeated_passages.without_repeats(documents(spark, folder), length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -199,8 +199,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                       text_col: str = "text") -> DataFrame:
     """Groups of documents linked by a Jaccard index of ``percent`` hundredths or more.
 
-    Returns for each row its ``doc_id``, ``text_hash`` (``xxhash64`` of the text), ``n_shingles``
-    and ``component_id``, the smallest id reachable by links.
+    Returns for each row its ``doc_id``, ``text_hash`` (``xxhash64`` of the text), ``n_shingles``,
+    ``component`` (a number for the group) and ``component_id``, the smallest id in the group.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
@@ -287,5 +287,27 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         "component", F.coalesce("component", "node"))
     least = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select(
-        "doc_id", "text_hash", F.col("n").alias("n_shingles"),
+        "doc_id", "text_hash", F.col("n").alias("n_shingles"), "component",
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one of smallest id."""
+    groups = similar_documents(docs, words, percent, id_col, text_col)
+    # Equal ids and copies of whole rows can leave several rows of smallest id: one stays.
+    alone = F.col("n_shingles") == 0
+    leaders = (
+        groups.where(~alone & (F.col("doc_id") == F.col("component_id")))
+        .groupBy("component", "component_id").agg(F.min("text_hash").alias("_hash"))
+        .select(F.col("component_id").alias("_id"), "_hash")
+        .unionByName(groups.where(alone).select(
+            F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))).distinct()
+    )
+    same_row = Window.partitionBy(id_col, "_text_hash").orderBy(F.lit(0))
+    return (
+        docs.withColumn("_text_hash", F.xxhash64(text_col))
+        .join(leaders, F.col(id_col).eqNullSafe(F.col("_id"))
+              & (F.col("_text_hash") == F.col("_hash")), "left_semi")
+        .withColumn("_copy", F.row_number().over(same_row)).where("_copy = 1").select(*docs.columns)
+    )
