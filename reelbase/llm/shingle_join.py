@@ -27,7 +27,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbase.llm.batches import slices
@@ -37,6 +37,10 @@ from reelbase.operators.common import cut_lineage
 COUNTERS = 1 << 16
 # Classes of n-grams whose counts bound how much two sets can share.
 CLASSES = 64
+# Neighbours by chance that a document meets in each round of the first step. They only spare
+# the second step work, which compares whatever is left.
+CHANCE_PAIRS = 4
+CHANCE_ROUNDS = 2
 LOWER = np.arange(256, dtype=np.uint64)
 LOWER[65:91] += 32
 SPACE = np.zeros(256, bool)
@@ -221,10 +225,44 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         .select("node", "n", F.posexplode("prefix").alias("place", "token"))
         .select("token", "node", "n", F.col("place").cast("long").alias("place"))
     )
-    order = ["token", "n", "node"]
-    shared = cut_lineage(
-        postings.repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(neighbours, "token long, node long, n long, place long, before long"))
+    def beside(rows: DataFrame, *order: str | Column) -> DataFrame:
+        """Each posting with the node before it in the sorted list of its n-gram."""
+        return (rows.select("token", "node", "n", "place").repartitionByRange("token", *order)
+                .sortWithinPartitions("token", *order).mapInArrow(
+                    neighbours, "token long, node long, n long, place long, before long"))
+
+    kinds = sets.join(chosen, key).select("node", "n", "classes").dropDuplicates(["node"])
+    enough = lambda most: most * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
+
+    def possible(pairs: DataFrame) -> DataFrame:
+        """Pairs (a, b) whose counts by class allow enough n-grams in common."""
+        for side in "ab":
+            pairs = pairs.join(kinds.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"),
+                                            F.col("classes").alias(f"classes_{side}")), side)
+        common = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.least(x, y)),
+                             F.lit(0).cast("long"), lambda total, x: total + x)
+        return pairs.where(enough(common)).drop("n_a", "n_b", "classes_a", "classes_b")
+
+    def pairs_of(rows: DataFrame, most: int) -> DataFrame:
+        """Each node with the possible neighbours that it shares most n-grams with."""
+        best = Window.partitionBy("b").orderBy(F.desc("count"), F.xxhash64("a", "b"))
+        met = rows.where("before <> node").groupBy(
+            F.col("before").alias("a"), F.col("node").alias("b")).count()
+        return (
+            possible(met).withColumn("k", F.row_number().over(best)).where(F.col("k") <= most)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        )
+
+    shared = cut_lineage(beside(postings, "n", "node"))
+
+    def undecided(tried: DataFrame) -> DataFrame:
+        """Postings of the n-grams that documents of different groups share."""
+        groups = cut_lineage(connected_components(tried.where("linked").select("a", "b")))
+        placed = shared.join(groups, "node", "left").select(
+            "token", "node", "n", "place", F.coalesce("component", "node").alias("component"))
+        mixed = placed.groupBy("token").agg(
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return cut_lineage(placed.join(mixed.select("token"), "token"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Compare each pair of nodes (a, b) once."""
@@ -241,45 +279,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         with short_batches(spark):
             return cut_lineage(both.mapInArrow(similar(percent, words), "a long, b long, linked boolean"))
 
-    # First step: each node meets the neighbour with which it shares most n-grams.
-    first = Window.partitionBy("b").orderBy(F.desc("count"), "a")
-    pairs = (
-        shared.where("before <> node").groupBy(F.col("before").alias("a"), F.col("node").alias("b"))
-        .count().withColumn("k", F.row_number().over(first)).where("k = 1")
-    )
-    tried = verified(pairs)
-    groups = cut_lineage(connected_components(tried.where("linked").select("a", "b")))
+    # First step: each node meets the neighbour with which it shares most n-grams, then, in
+    # lists that still hold several groups, a few others by chance.
+    tried = verified(pairs_of(shared, 1))
+    for turn in range(CHANCE_ROUNDS):
+        by_chance = beside(undecided(tried), F.xxhash64("token", "node", F.lit(turn)))
+        tried = tried.unionByName(verified(cut_lineage(
+            pairs_of(by_chance, CHANCE_PAIRS).join(tried, ["a", "b"], "left_anti"))))
 
     # Second step: all candidates that the first step left in different groups.
-    placed = shared.join(groups, "node", "left").select(
-        "token", "node", "n", "place", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("token").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = cut_lineage(placed.join(mixed.select("token"), "token"))
+    open_ = undecided(tried)
     left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{side}") for c in
                                            ("node", "n", "place", "component"))) for side in "ab")
     shorter = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("node_a") < F.col("node_b")))
     rest = F.least(F.col("n_a") - F.max("place_a"), F.col("n_b") - F.max("place_b")) - 1
-    enough = lambda shared_: shared_ * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
     candidates = (
         left.join(right, "token")
         .where(shorter & (F.col("component_a") != F.col("component_b"))
                & (F.col("n_a") * 100 >= F.col("n_b") * percent))
         .groupBy("node_a", "node_b", "n_a", "n_b")
         .agg((F.count(F.lit(1)) + rest).alias("most")).where(enough(F.col("most")))
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b")
-        .join(tried.select("a", "b"), ["a", "b"], "left_anti")
-        .join(tried.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    )
-    kinds = sets.join(chosen, key).select("node", "classes")
-    common = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"),
-                         lambda total, x: total + x)
-    candidates = (
-        candidates.join(kinds.select(F.col("node").alias("a"), F.col("classes").alias("classes_a")), "a")
-        .join(kinds.select(F.col("node").alias("b"), F.col("classes").alias("classes_b")), "b")
-        .where(enough(common)).select("a", "b").distinct()
+        .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+        .join(tried, ["a", "b"], "left_anti")
     )
-    later = verified(cut_lineage(candidates))
+    later = verified(cut_lineage(possible(candidates)))
     links = tried.unionByName(later).where("linked").select("a", "b")
     final = cut_lineage(connected_components(links))
     # Nodes without a link go by themselves; ids are compared only within a component.
