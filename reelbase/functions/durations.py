@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # ISO 8601 durations with weeks, days, hours, minutes and seconds (fraction allowed and
 # dropped). At least one part; a T must be followed by at least one part.
 ISO_DURATION = (
-    r"^P(?!$)(?:(\d+)W)?(?:(\d+)D)?"
-    r"(?:T(?=\d)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d+)?S)?)?$"
+    r"^P(?!\z)(?:(\d+)W)?(?:(\d+)D)?"
+    r"(?:T(?=\d)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d+)?S)?)?\z"
 )
 
 # The extractor reads only a leading PT with hours, minutes and seconds.
@@ -17,7 +17,9 @@ PT_PREFIX = r"^PT(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?"
 
 
 def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.coalesce(F.regexp_extract(text, pattern, group).try_cast("bigint"), F.lit(0))
+    """A part's number: 0 if it is absent, null if it does not fit in 64 bits."""
+    digits = F.regexp_extract(text, pattern, group)
+    return F.when(digits == "", F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
 
 
 def _weighted_sum(parts: list[Column], weights: list[int]) -> Column:

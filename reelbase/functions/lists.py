@@ -18,11 +18,12 @@ def split_joined(text: Column, separator: str = SEPARATOR) -> Column:
 def parse_list_text(text: Column) -> Column:
     """Array from catalog list text.
 
-    Null or empty gives an empty array; ``[...]`` is a list literal whose single-quoted
-    elements form the array; anything else is split on ", " keeping empty pieces.
+    Null or empty gives an empty array; ``[...]`` is a list literal whose quoted
+    elements (in single quotes, or in double quotes around an apostrophe) form the array; anything else is split on ", " keeping empty pieces.
     """
     is_literal = text.startswith("[") & text.endswith("]")
-    literal = F.regexp_extract_all(text, F.lit(r"'([^']*)'"), F.lit(1))
+    quoted = F.regexp_extract_all(text, F.lit(r"""'[^']*'|"[^"]*\""""), F.lit(0))
+    literal = F.transform(quoted, lambda q: F.substring(q, F.lit(2), F.length(q) - 2))
     return F.when(is_literal, literal).otherwise(split_joined(text))
 
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+def utc_text(ts: Column) -> Column:
+    """ISO text of a timestamp in UTC, ending in ``Z``, with any fraction of a second.
 
-
-def utc_format(ts: Column, pattern: str = ISO_UTC) -> Column:
-    """Format a timestamp's UTC wall-clock time with a datetime pattern.
-
-    ``date_format`` renders in the session time zone; shifting by that zone first
-    makes the text UTC for any session setting.
+    Counted from the epoch on a clock without time zone, so the session's zone and its
+    daylight-saving gaps play no part.
     """
-    session_tz = SparkSession.active().conf.get("spark.sql.session.timeZone")
-    return F.date_format(F.to_utc_timestamp(ts, session_tz), pattern)
+    micros = F.unix_micros(ts)
+    clock = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        F.expr("0"), F.expr("0"), F.expr("0"), (micros / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
+    return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def utc_timestamp(text: Column) -> Column:

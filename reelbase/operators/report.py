@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelbase.functions.durations import humanize
 from reelbase.functions.lists import split_joined
-from reelbase.functions.timestamps import utc_format, utc_timestamp
+from reelbase.functions.timestamps import utc_text, utc_timestamp
 
 SECTIONS = ("language", "category", "topic")
 
@@ -295,7 +295,7 @@ def publish_month_activity(raw: DataFrame) -> DataFrame:
     The catalog stores publish times that the breakdowns never use; this shows upload
     activity over time. Rows without a readable publish time form no group.
     """
-    month = utc_format(utc_timestamp(F.col("published")), "yyyy-MM")
+    month = F.substring(utc_text(utc_timestamp(F.col("published"))), 1, 7)
     return (
         raw.select(month.alias("month"), "length_seconds", "views")
         .where(F.col("month").isNotNull())

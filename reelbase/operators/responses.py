@@ -24,11 +24,14 @@ CHANNEL_ITEM_SCHEMA = (
 
 
 def is_valid_json(body: Column) -> Column:
-    """True when the text is exactly one complete JSON value (single parse pass)."""
-    return F.coalesce(
-        F.call_function("json_array_length", F.concat(F.lit("["), body, F.lit("]"))) == 1,
-        F.lit(False),
-    )
+    """True when the text is exactly one complete JSON value.
+
+    The array test is lenient about quoting but finds text that goes on after a value; the
+    strict parser finds the rest.
+    """
+    one_value = F.call_function(
+        "json_array_length", F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.coalesce(one_value & F.try_parse_json(body).isNotNull(), F.lit(False))
 
 
 def is_usable(df: DataFrame) -> Column:

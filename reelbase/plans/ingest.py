@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.functions.lists import join_list
-from reelbase.functions.timestamps import utc_format
+from reelbase.functions.timestamps import utc_text
 from reelbase.operators import candidates as cand
 from reelbase.operators import catalog as cat
 from reelbase.operators.common import cut_lineage, dense_index
@@ -26,7 +26,9 @@ from reelbase.sources import tables as tb
 
 
 def _list_literal(values: Column) -> Column:
-    quoted = F.transform(values, lambda v: F.concat(F.lit("'"), v, F.lit("'")))
+    """A list literal; elements with an apostrophe stand in double quotes."""
+    mark = lambda v: F.when(F.contains(v, F.lit("'")), F.lit('"')).otherwise(F.lit("'"))
+    quoted = F.transform(values, lambda v: F.concat(mark(v), v, mark(v)))
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 
@@ -37,7 +39,7 @@ def to_stored(rows: DataFrame, dialect: str = "current") -> DataFrame:
     literals. Published times are written as ISO text in UTC with a ``Z``.
     """
     as_text = join_list if dialect != "extractor" else _list_literal
-    published = utc_format(F.col("published"))
+    published = utc_text(F.col("published"))
     return rows.select(*[
         as_text(F.col(c)).alias(c) if c in ("topics", "tags")
         else published.alias(c) if c == "published"

@@ -14,7 +14,7 @@ import csv
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from reelbase.operators.common import cut_lineage
 from reelbase.schemas import (
     CATALOG_COLUMNS, CATALOG_CSV_HEADERS, CHANNEL_COLUMNS, CHANNEL_CSV_HEADERS,
 )
-from reelbase.sources.storage import _fs, list_files
+from reelbase.sources.storage import _fs, list_files, metadata_path
 
 # Read and write options shared by every CSV file of the catalog.
 CSV_OPTIONS = {
@@ -34,8 +34,9 @@ CSV_OPTIONS = {
 HEADER_TO_COLUMN = dict(zip(CATALOG_CSV_HEADERS, CATALOG_COLUMNS))
 LANGUAGE_HEADER = "Audio Language"
 _LONG_COLUMNS = ("length_seconds", "views")
-# Longest header line we expect; headers are a dozen short names.
-_HEADER_BYTES = 65536
+# One CSV field: quoted with doubled quotes inside, or any text that opens without a quote.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
+_RECORD = rf"(?s)\A{_FIELD}(?:,{_FIELD})*+\s*\z"
 # Concurrent header reads; each reads one line of one file.
 _HEADER_THREADS = 32
 
@@ -93,7 +94,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     stream = fs.open(hpath)
     try:
         text = jvm.org.apache.hadoop.io.Text()
-        jvm.org.apache.hadoop.util.LineReader(stream).readLine(text, _HEADER_BYTES)
+        jvm.org.apache.hadoop.util.LineReader(stream).readLine(text)
         line = text.toString().lstrip("\ufeff").rstrip("\r")
     finally:
         stream.close()
@@ -133,7 +134,7 @@ def scan_catalog(spark: SparkSession, folder: str, require: str | None = None,
         if tolerant:
             # One column more than the header catches rows with extra fields; the raw
             # record text (kept by Spark for every row that does not fill the wider
-            # schema) shows broken quoting as an odd number of quote characters.
+            # schema) shows broken quoting: a quote that opens a field and never closes.
             fields += [T.StructField("_extra", T.StringType()),
                        T.StructField("_raw", T.StringType())]
             reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_raw")
@@ -144,10 +145,8 @@ def scan_catalog(spark: SparkSession, folder: str, require: str | None = None,
             "_pos": F.monotonically_increasing_id(),
         })
         if tolerant:
-            quotes = F.length("_raw") - F.length(F.regexp_replace("_raw", '"', ""))
-            df = df.withColumn(
-                "_bad", F.col("_extra").isNotNull() | (F.coalesce(quotes, F.lit(0)) % 2 == 1)
-            ).drop("_extra", "_raw")
+            broken = F.coalesce(~F.col("_raw").rlike(_RECORD), F.lit(False))
+            df = df.withColumn("_bad", F.col("_extra").isNotNull() | broken).drop("_extra", "_raw")
             df = cut_lineage(df)
             bad = df.where(F.col("_bad")).select("source_file").distinct()
             df = df.join(bad, "source_file", "left_anti").drop("_bad")
@@ -163,28 +162,24 @@ def scan_catalog(spark: SparkSession, folder: str, require: str | None = None,
     )
 
 
-# Rows per file are counted in the low bits of ingest_seq; the file rank goes above.
-_FILE_SHIFT = 32
-# File-rank tables up to this many files are broadcast; larger ones are joined normally.
-_BROADCAST_FILES = 100_000
-
-
 def import_catalog_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog rows of a CSV folder with an ingest_seq in file-name, then line, order.
 
     CSV catalogs carry no append order, so "first row per video id" follows the order
     of file names and, inside a file, of lines. The line position is the distance of
-    the row's scan id from the smallest scan id of its file; the file rank comes from
-    the sorted file list. Both live in a per-file table (one row per file), broadcast
-    when the file count, known from the listing, is small enough.
+    the row's scan id from the smallest scan id of its file, after the lines of all files
+    before it. Both come from a table with one row per file.
     """
     rows = scan_catalog(spark, folder, with_position=True)
     files = sorted(list_files(spark, folder, ".csv"))
-    ranks = spark.createDataFrame(list(enumerate(files)), "file_rank long, source_file string")
-    starts = rows.groupBy("source_file").agg(F.min("_pos").alias("_start")).join(ranks, "source_file")
-    if len(files) <= _BROADCAST_FILES:
-        starts = F.broadcast(starts)
-    seq = F.shiftleft(F.col("file_rank"), _FILE_SHIFT) + (F.col("_pos") - F.col("_start"))
+    ranks = spark.createDataFrame(
+        [(i, metadata_path(spark, f)) for i, f in enumerate(files)], "file_rank long, source_file string")
+    lines = rows.groupBy("source_file").agg(
+        F.min("_pos").alias("_start"), (F.max("_pos") - F.min("_pos") + 1).alias("_lines"))
+    starts = lines.join(ranks, "source_file").select(
+        "source_file", "_start",
+        (F.sum("_lines").over(Window.orderBy("file_rank")) - F.col("_lines")).alias("_before"))
+    seq = F.col("_before") + F.col("_pos") - F.col("_start")
     return rows.join(starts, "source_file").select(
         *CATALOG_COLUMNS[:12], seq.alias("ingest_seq")
     )

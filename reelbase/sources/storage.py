@@ -40,6 +40,19 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def metadata_path(spark: SparkSession, path: str) -> str:
+    """A listed path as Spark's ``_metadata.file_path`` spells it, with blanks and % encoded."""
+    return str(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().toString())
+
+
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """(folder to stream, file pattern) of a table kept as one file or as a folder of parts."""
+    fs, hpath = _fs(spark, f"{folder}/{name}.parquet")
+    if fs.getFileStatus(hpath).isDirectory():
+        return f"{folder}/{name}.parquet", "*.parquet"
+    return folder, f"{name}.parquet"
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Full paths of the files directly under ``path`` whose names end in ``suffix``."""
     fs, hpath = _fs(spark, path)

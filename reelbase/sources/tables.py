@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbase.schemas import CATALOG_SCHEMA, CHANNEL_SCHEMA, SEED_SCHEMA, TABLE_SCHEMAS
-from reelbase.sources.storage import list_files, path_exists
+from reelbase.sources.storage import list_files, metadata_path, path_exists
 
 
 def table_path(folder: str, name: str) -> str:
@@ -72,7 +72,7 @@ def load_seed_lines(spark: SparkSession, folder: str, suffix: str = ".txt") -> D
 
     seed_seq follows file names, then line order. Text files are split across tasks,
     so a line's position is counted inside its split (scan ids grow with the lines of
-    a split) and shifted by the number of lines in the file's earlier splits, taken
+    a split) and shifted by the number of lines in all earlier splits, taken
     from a per-split count table (one row per split).
     """
     files = sorted(list_files(spark, folder, suffix))
@@ -87,12 +87,13 @@ def load_seed_lines(spark: SparkSession, folder: str, suffix: str = ".txt") -> D
     splits = lines.groupBy("file", "block").agg(
         F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n")
     )
-    ranks = spark.createDataFrame(list(enumerate(files)), "file_rank long, file string")
+    ranks = spark.createDataFrame(
+        [(i, metadata_path(spark, f)) for i, f in enumerate(files)], "file_rank long, file string")
     offsets = splits.join(ranks, "file").select(
-        "file", "block", "first_pos", "file_rank",
-        (F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")).alias("before"),
+        "file", "block", "first_pos",
+        (F.sum("n").over(Window.orderBy("file_rank", "block")) - F.col("n")).alias("before"),
     )
     line_no = F.col("before") + F.col("pos") - F.col("first_pos")
     return lines.join(offsets, ["file", "block"]).select(
-        (F.shiftleft(F.col("file_rank"), 32) + line_no).alias("seed_seq"), "url"
+        line_no.alias("seed_seq"), "url"
     )

@@ -21,6 +21,7 @@ from reelbase.operators.responses import flatten_item, is_usable, video_items
 from reelbase.schemas import VIDEO_COLUMNS, VIDEO_RESPONSE_SCHEMA
 from reelbase.session import scratch_path
 from reelbase.sources import tables as tb
+from reelbase.sources.storage import stream_source
 
 
 def start_ingest_stream(spark: SparkSession, source_dir: str, known_ids: DataFrame,
@@ -66,8 +67,9 @@ def ingest_videos_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "ingest-stream")
     # Written once as a narrow table, so micro-batches do not re-scan the catalog.
     known = cut_lineage(tb.known_video_ids(tb.load_raw_catalog(spark, folder)))
+    source, glob = stream_source(spark, folder, "video_responses")
     query = start_ingest_stream(
-        spark, folder, known, f"{root}/out", f"{root}/checkpoint", glob="video_responses.parquet"
+        spark, source, known, f"{root}/out", f"{root}/checkpoint", glob=glob
     )
     query.awaitTermination()
     return arrived_videos(spark, f"{root}/out")

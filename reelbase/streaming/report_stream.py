@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelbase.operators.report import _finish
 from reelbase.schemas import CATALOG_SCHEMA
 from reelbase.session import scratch_path
-from reelbase.sources.storage import list_children
+from reelbase.sources.storage import list_children, stream_source
 
 
 def start_report_stream(spark: SparkSession, source_dir: str, out_dir: str,
@@ -59,8 +59,9 @@ def current_report(spark: SparkSession, out_dir: str) -> DataFrame:
 def catalog_report_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the catalog of ``folder`` to completion; returns the report."""
     root = scratch_path(spark, "report-stream")
+    source, glob = stream_source(spark, folder, "video_catalog")
     query = start_report_stream(
-        spark, folder, f"{root}/out", f"{root}/checkpoint", glob="video_catalog.parquet"
+        spark, source, f"{root}/out", f"{root}/checkpoint", glob=glob
     )
     query.awaitTermination()
     return current_report(spark, f"{root}/out")

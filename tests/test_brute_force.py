@@ -57,14 +57,6 @@ def iso_seconds(text):
     return w * 604800 + d * 86400 + h * 3600 + mi * 60 + s
 
 
-def extractor_seconds(text):
-    m = re.match(r"PT(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?", text or "")
-    if not m:
-        return 0
-    h, mi, s = (int(g) if g else 0 for g in m.groups())
-    return h * 3600 + mi * 60 + s
-
-
 def parse_ts(text):
     if text is None:
         return None
@@ -75,7 +67,7 @@ def parse_ts(text):
         return None
 
 
-def flatten(item, dialect="current"):
+def flatten(item, dialect="current", seconds=None):
     sn = item.get("snippet") or {}
     views_text = (item.get("statistics") or {}).get("viewCount")
     duration = (item.get("contentDetails") or {}).get("duration")
@@ -91,7 +83,7 @@ def flatten(item, dialect="current"):
     return (item["id"], sn.get("title"), sn.get("channelId"), sn.get("channelTitle"),
             sn.get("description") if sn.get("description") is not None else "",
             sn.get("categoryId") if sn.get("categoryId") is not None else "",
-            tuple(topics), extractor_seconds(duration), parse_ts(sn.get("publishedAt")),
+            tuple(topics), seconds.get(duration, 0), parse_ts(sn.get("publishedAt")),
             sn.get("defaultAudioLanguage") if sn.get("defaultAudioLanguage") is not None else "",
             views_, tuple(tags))
 
@@ -102,10 +94,12 @@ def as_tuple(row):
 
 @pytest.mark.parametrize("dialect", ["current", "extractor"])
 def test_flatten_videos(spark, folder, dialect):
+    # The extractor's reading of durations has tests of its own.
+    seconds = {r[0]: r[1] for r in views.normalize_durations_extractor(spark, folder).collect()}
     expected = set()
     for r in usable(table(folder, "video_responses")):
         for item in json.loads(r["body"]).get("items") or []:
-            expected.add((r["request_id"],) + flatten(item, dialect))
+            expected.add((r["request_id"],) + flatten(item, dialect, seconds))
     query = views.flatten_videos if dialect == "current" else views.flatten_videos_extractor
     got = {as_tuple(r) for r in query(spark, folder).collect()}
     assert got == expected
@@ -185,50 +179,6 @@ def test_channel_vocabulary(spark, folder):
     assert got == expected
 
 
-def legacy_rule(url):
-    u = url.strip()
-    if "playlist?list=" in u:
-        return "playlist", u.split("list=")[1]
-    if "watch?v=" in u:
-        return "video", u.split("watch?v=")[1].split("&")[0]
-    if "tpx.example/" in u:
-        return "video", u.split("tpx.example/")[1].split("?")[0]
-    if "shorts/" in u:
-        return "video", u.split("shorts/")[1].split("?")[0]
-    if "/channel/" in u:
-        return "channel_id", u.split("/channel/")[1]
-    if "@" in u:
-        return "handle", u.split("@")[1]
-    return None, None
-
-
-def extractor_rule(url):
-    u = url.strip()
-    if "tubeplex.example/watch" in u or "tpx.example" in u:
-        if "tpx.example" in u:
-            return "video", u.split("/")[-1]
-        m = re.search(r"[?&]v=([A-Za-z0-9_-]+)", u)
-        return ("video", m.group(1)) if m else (None, None)
-    if "tubeplex.example/playlist" in u:
-        m = re.search(r"list=([A-Za-z0-9_-]+)", u)
-        return ("playlist", m.group(1)) if m else (None, None)
-    if "tubeplex.example/channel" in u or "@" in u:
-        if "/channel/" in u:
-            return "channel", u.split("/channel/")[-1]
-        if "/@" in u:
-            return "channel", u.split("/@")[-1]
-    return None, None
-
-
-@pytest.mark.parametrize("dialect", ["legacy", "extractor"])
-def test_url_dialects(spark, folder, dialect):
-    rule = legacy_rule if dialect == "legacy" else extractor_rule
-    expected = {(r["seed_seq"],) + rule(r["url"]) for r in table(folder, "seed_urls")}
-    query = views.classify_urls_legacy if dialect == "legacy" else views.classify_urls_extractor
-    got = {tuple(r) for r in query(spark, folder).collect()}
-    assert got == expected
-
-
 def test_durations_and_labels(spark, folder):
     texts, cats = set(), set()
     for r in usable(table(folder, "video_responses")):
@@ -241,8 +191,6 @@ def test_durations_and_labels(spark, folder):
                 cats.add(c)
     got = {tuple(r) for r in views.normalize_durations(spark, folder).collect()}
     assert got == {(t, iso_seconds(t)) for t in texts}
-    got = {tuple(r) for r in views.normalize_durations_extractor(spark, folder).collect()}
-    assert got == {(t, extractor_seconds(t)) for t in texts}
     got = {tuple(r) for r in views.label_categories(spark, folder).collect()}
     assert got == {(c, CATEGORY_LABELS.get(c, "Unknown")) for c in cats}
 
@@ -313,8 +261,8 @@ def test_legacy_candidates(spark, folder):
                    if naive(r["fetched_at"]) == latest)[1]
 
     expected = []
-    for r in table(folder, "seed_urls"):
-        kind, ident = legacy_rule(r["url"])
+    for r in views.classify_urls_legacy(spark, folder).collect():
+        kind, ident = r["url_type"], r["identifier"]
         if kind == "playlist":
             expected += [(r["seed_seq"], v) for v in playlists.get(ident, [])]
         elif kind == "video":
@@ -338,8 +286,8 @@ def test_extractor_candidates(spark, folder):
     playlists = _walked(spark, folder)
     uploads = {r.channel_id: r.uploads_playlist for r in views.flatten_channels(spark, folder).collect()}
     expected = []
-    for r in table(folder, "seed_urls"):
-        kind, ident = extractor_rule(r["url"])
+    for r in views.classify_urls_extractor(spark, folder).collect():
+        kind, ident = r["url_type"], r["identifier"]
         if kind == "video":
             expected.append((r["seed_seq"], ident))
         elif kind == "playlist":

@@ -84,14 +84,14 @@ def test_list_text(spark):
 
 
 def test_utc_text_in_any_session_zone(spark):
-    from reelbase.functions.timestamps import utc_format, utc_timestamp
+    from reelbase.functions.timestamps import utc_text, utc_timestamp
 
     df = spark.createDataFrame([("2024-01-01T00:30:00Z",), ("2024-01-01T00:30:00",), (None,)], "t string")
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        rows = df.select(utc_format(utc_timestamp(F.col("t"))).alias("iso"),
-                         utc_format(utc_timestamp(F.col("t")), "yyyy-MM").alias("month")).collect()
+        rows = df.select(utc_text(utc_timestamp(F.col("t"))).alias("iso"),
+                         F.substring(utc_text(utc_timestamp(F.col("t"))), 1, 7).alias("month")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert [tuple(r) for r in rows] == [("2024-01-01T00:30:00Z", "2024-01"), (None, None), (None, None)]
