@@ -78,23 +78,22 @@ def fit_texts(texts: list[str | None], toxic: np.ndarray, share: float) -> Toxic
     n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
     if not n_toxic or not n_clean:
         return ToxicityModel(weights, prior)
-    rows, places = [], []
-    for start in range(0, len(texts), 200):
-        r, p = grams(texts[start:start + 200])
-        rows.append(r + start)
-        places.append(p.astype(np.int32))
-    rows, places = np.concatenate(rows), np.concatenate(places)
-    with_toxic = np.bincount(places[toxic[rows]], minlength=len(weights))
-    with_clean = np.bincount(places[~toxic[rows]], minlength=len(weights))
+    with_toxic, with_clean = np.zeros(len(weights)), np.zeros(len(weights))
+    parts = [slice(at, at + 200) for at in range(0, len(texts), 200)]
+    for part in parts:
+        rows, places = grams(texts[part])
+        with_toxic += np.bincount(places, toxic[part][rows], len(weights))
+        with_clean += np.bincount(places, ~toxic[part][rows], len(weights))
     p, q = (with_toxic + 1) / (n_toxic + 2), (with_clean + 1) / (n_clean + 2)
     ratio = np.log(p / q)
     error = np.sqrt((1 - p) / (with_toxic + 1) + (1 - q) / (with_clean + 1))
     chosen = np.argsort(-np.abs(ratio / error), kind="stable")[:FEATURES]
     column = np.full(len(weights), -1)
     column[chosen] = np.arange(len(chosen))
-    keep = column[places] >= 0
     x = np.zeros((len(texts), len(chosen)), np.float32)
-    x[rows[keep], column[places[keep]]] = ratio[places[keep]]
+    for part in parts:
+        rows, places = grams(texts[part], column >= 0)
+        x[rows + part.start, column[places]] = ratio[places]
     beta, bias, target = np.zeros(len(chosen), np.float32), 0.0, toxic.astype(np.float32)
     # Gradient steps with momentum; the step is bounded by the largest row.
     rate = 4 / (1 + float(np.quantile((x * x).sum(1), 0.99)))
