@@ -1,6 +1,9 @@
 """Command line: run a catalog job or show a query.
 
-    python -m reelbase ingest   LANDED WORKSPACE [--rules current|legacy|extractor]
+    python -m reelbase ingest   LANDED WORKSPACE [--rules current|legacy|extractor] [--seeds FOLDER]
+    python -m reelbase harvest  LANDED WORKSPACE [--seeds FOLDER]
+    python -m reelbase import   CSV_FOLDER WORKSPACE
+    python -m reelbase export   LANDED WORKSPACE
     python -m reelbase report   LANDED WORKSPACE
     python -m reelbase channels LANDED WORKSPACE [--full]
     python -m reelbase compact  LANDED WORKSPACE
@@ -11,7 +14,10 @@
 current link rules by default; the chained refresh uses the legacy rules, which also
 route video and handle links.
 LANDED is the folder of landed tables; WORKSPACE holds the versioned catalog and
-channel table (started from LANDED on first use). ``show`` prints a read-only query
+channel table (started from LANDED on first use). ``import`` makes a folder of CSV files the
+catalog, ``export`` writes the catalog as CSV, and ``harvest`` ingests by the extractor rules,
+compacts and prints a summary. ``--seeds`` names a folder of text files with one link per line
+to use in place of the landed seeds. ``show`` prints a read-only query
 from ``reelbase.plans.views`` by name.
 """
 
@@ -25,11 +31,13 @@ from pyspark.sql import SparkSession
 from reelbase.plans import views
 from reelbase.plans.channel_refresh import run_refresh_channels
 from reelbase.plans.compaction import run_compaction
-from reelbase.plans.ingest import run_ingest
+from reelbase.plans.ingest import run_harvest, run_ingest
 from reelbase.plans.refresh_all import run_refresh_all
 from reelbase.plans.report_job import run_catalog_report
 from reelbase.plans.workspace import Workspace
 from reelbase.session import configure
+from reelbase.sources.csv_catalog import export_catalog_csv
+from reelbase.sources.tables import load_seed_lines
 
 
 def view_names() -> list[str]:
@@ -40,10 +48,12 @@ def view_names() -> list[str]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reelbase", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=["ingest", "report", "channels", "compact", "refresh", "show"])
+    parser.add_argument("job", choices=[
+        "ingest", "harvest", "import", "export", "report", "channels", "compact", "refresh", "show"])
     parser.add_argument("landed")
     parser.add_argument("target", help="workspace folder, or the query name for show")
     parser.add_argument("--rules", choices=["current", "legacy", "extractor"])
+    parser.add_argument("--seeds", help="folder of .txt files, one link per line")
     parser.add_argument("--full", action="store_true", help="recompute every catalog channel")
     parser.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
@@ -54,10 +64,22 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"unknown query {args.target!r}; one of: {', '.join(view_names())}")
         getattr(views, args.target)(spark, args.landed).show(args.rows, truncate=False)
         return
-    ws = Workspace(spark, args.target).import_landed(args.landed)
+    ws = Workspace(spark, args.target)
+    if args.job == "import":
+        print(f"catalog version {ws.import_csv_catalog(args.landed)} written")
+        return
+
+    ws.import_landed(args.landed)
+    seeds = load_seed_lines(spark, args.seeds) if args.seeds else None
     if args.job == "ingest":
-        rows = run_ingest(spark, args.landed, ws, args.rules or "current")
+        rows = run_ingest(spark, args.landed, ws, args.rules or "current", seeds)
         print(f"appended {rows.count()} videos")
+    elif args.job == "harvest":
+        run_harvest(spark, args.landed, ws, seeds).show()
+    elif args.job == "export":
+        out = ws.run_folder("csv")
+        export_catalog_csv(ws.catalog.read(), out)
+        print(f"catalog written to {out}")
     elif args.job == "report":
         out = ws.run_folder("reports")
         run_catalog_report(spark, ws.catalog.read(), out)

@@ -37,7 +37,6 @@ def candidate_video_ids(classified: DataFrame, playlist_items: DataFrame,
     by_playlist = playlist_seeds.join(
         playlist_videos, F.col("identifier") == F.col("playlist_id")
     ).select("seed_seq", "video_id")
-    searched = expand_channels_search(channel_search)
     channel_seeds = classified.where(F.col("url_type") == "channel_id").select(
         "seed_seq", F.col("identifier").alias("channel_id")
     )
@@ -50,6 +49,8 @@ def candidate_video_ids(classified: DataFrame, playlist_items: DataFrame,
             handles.join(resolved, "handle").where(F.col("channel_id").isNotNull())
             .select("seed_seq", "channel_id")
         )
+    searched = expand_channels_search(channel_search.join(
+        channel_seeds.select("channel_id").distinct(), "channel_id", "left_semi"))
     by_channel = channel_seeds.join(searched, "channel_id").select("seed_seq", "video_id")
     out = by_playlist.unionByName(by_channel)
     if dialect == "legacy":

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbase.schemas import CHANNEL_COLUMNS
@@ -30,24 +30,20 @@ def channel_vocabulary(raw: DataFrame) -> DataFrame:
     """Per non-null channel: sorted sets of tag and topic pieces (split on ',').
 
     Pieces are made distinct per (channel, kind, piece) first, a shuffle spread over
-    all three columns, so the per-channel collection only sees distinct pieces. Every
-    row also contributes an empty marker, so a channel without pieces still gets a row
-    (with empty sets) without a separate join.
+    all three columns, so the per-channel collection only sees distinct pieces. A null
+    text contributes one null piece, so a channel without pieces still gets a row (with
+    empty sets), and the catalog is read once.
     """
-    rows = raw.where(F.col("channel_id").isNotNull())
     texts = F.array(
-        F.struct(F.lit("tags").alias("kind"), F.col("tags").alias("text")),
-        F.struct(F.lit("topics").alias("kind"), F.col("topics").alias("text")),
+        F.struct(F.lit("tags").alias("kind"), F.split("tags", ",", -1).alias("pieces")),
+        F.struct(F.lit("topics").alias("kind"), F.split("topics", ",", -1).alias("pieces")),
     )
-    pieces = (
-        rows.select("channel_id", F.explode(texts).alias("p"))
-        .where(F.col("p.text").isNotNull())
-        .select("channel_id", F.col("p.kind").alias("kind"),
-                F.explode(F.split(F.col("p.text"), ",", -1)).alias("piece"))
+    distinct = (
+        raw.where(F.col("channel_id").isNotNull())
+        .select("channel_id", F.explode(texts).alias("p"))
+        .select("channel_id", "p.kind", F.explode_outer("p.pieces").alias("piece"))
+        .distinct()
     )
-    markers = rows.select("channel_id", F.lit("none").alias("kind"),
-                          F.lit(None).cast("string").alias("piece"))
-    distinct = pieces.unionByName(markers).distinct()
     return distinct.groupBy("channel_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("kind") == "tags", F.col("piece")))).alias("tags"),
         F.array_sort(F.collect_list(F.when(F.col("kind") == "topics", F.col("piece")))).alias("topics"),
@@ -60,8 +56,11 @@ def channel_profiles(raw: DataFrame) -> DataFrame:
 
 
 def new_channels(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """Catalog channel profiles whose channel is not in the stored table yet."""
-    return channel_profiles(raw).join(stored.select("channel_id"), "channel_id", "left_anti")
+    """Catalog channel profiles whose channel is not in the stored table yet.
+
+    Rows of stored channels are dropped before anything is aggregated.
+    """
+    return channel_profiles(raw.join(stored.select("channel_id"), "channel_id", "left_anti"))
 
 
 def enrich_channels(profiles: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -94,6 +93,31 @@ def channel_coverage(lookups: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def language_share_by_channel(raw: DataFrame) -> DataFrame:
+    """Per channel and audio language: rows, hours and their shares of the channel.
+
+    A missing language counts as ``Unknown``. Shares are taken over the aggregated rows.
+    """
+    language = F.when(F.col("audio_language") != "", F.col("audio_language")).otherwise("Unknown")
+    sums = raw.where(F.col("channel_id").isNotNull()).groupBy(
+        "channel_id", language.alias("audio_language")).agg(
+        F.count(F.lit(1)).alias("video_count"), F.sum("length_seconds").alias("_seconds"))
+    channel = Window.partitionBy("channel_id")
+    all_seconds = F.sum("_seconds").over(channel)
+    return sums.select(
+        "channel_id", "audio_language", "video_count",
+        (F.col("_seconds") / 3600.0).alias("total_hours"),
+        (F.col("video_count") / F.sum("video_count").over(channel)).alias("row_share"),
+        F.when(all_seconds != 0, F.col("_seconds") / all_seconds).alias("hours_share"),
+    )
+
+
+def upload_gaps(uploads: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """(channel_id, video_id) of uploaded videos that the catalog lacks, to fetch them next."""
+    return uploads.select("channel_id", "video_id").where(F.col("video_id").isNotNull()) \
+        .distinct().join(known_ids, "video_id", "left_anti").select("channel_id", "video_id")
+
+
 # ----- DuckDB SQL stating the expected result over the landed tables (for tests) -----
 
 CHANNEL_ROLLUP_SQL = """
@@ -104,3 +128,13 @@ FROM video_catalog WHERE channel_id IS NOT NULL GROUP BY channel_id
 """
 
 LOAD_STORED_CHANNELS_SQL = "SELECT * FROM channel_catalog"
+
+LANGUAGE_SHARE_BY_CHANNEL_SQL = """
+SELECT channel_id, audio_language, video_count, seconds / 3600.0 AS total_hours,
+       video_count / sum(video_count) OVER c AS row_share,
+       CASE WHEN sum(seconds) OVER c <> 0 THEN seconds / sum(seconds) OVER c END AS hours_share
+FROM (SELECT channel_id, coalesce(nullif(audio_language, ''), 'Unknown') AS audio_language,
+             count(*) AS video_count, CAST(sum(length_seconds) AS DOUBLE) AS seconds
+      FROM video_catalog WHERE channel_id IS NOT NULL GROUP BY 1, 2) s
+WINDOW c AS (PARTITION BY channel_id)
+"""

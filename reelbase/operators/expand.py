@@ -72,16 +72,12 @@ def walk_page_chains(playlist_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     # the initial state, so a walk of r rounds runs r jobs after the page table.
     if rounds:
         visited, jumps = _double(visited.select("playlist_id", "page"), jumps)
-    state, state_path = written_table(
-        _tag(visited, VISITED).unionByName(_tag(jumps, JUMP)), "walk"
-    )
-    for _ in range(max(rounds - 1, 0)):
+    state, state_path = written_table(_state(visited, jumps, rounds > 1), "walk")
+    for left in range(rounds - 2, -1, -1):
         visited = state.where(F.col("kind") == VISITED).select("playlist_id", "page")
         jumps = state.where(F.col("kind") == JUMP).select("playlist_id", "page", "jump")
         grown, doubled = _double(visited, jumps)
-        state, new_path = written_table(
-            _tag(grown, VISITED).unionByName(_tag(doubled, JUMP)), "walk"
-        )
+        state, new_path = written_table(_state(grown, doubled, left > 0), "walk")
         # The previous round's table was written by this walk and is no longer read.
         remove_own_folder(playlist_items.sparkSession, state_path)
         state_path = new_path
@@ -106,6 +102,12 @@ def _double(visited: DataFrame, jumps: DataFrame) -> tuple[DataFrame, DataFrame]
     return grown, doubled
 
 
+def _state(visited: DataFrame, jumps: DataFrame, goes_on: bool) -> DataFrame:
+    """The state of a round; the last round needs no jumps."""
+    state = _tag(visited, VISITED)
+    return state.unionByName(_tag(jumps, JUMP)) if goes_on else state
+
+
 def _tag(df: DataFrame, kind: str) -> DataFrame:
     return df.select(F.lit(kind).alias("kind"), "playlist_id", "page", "jump")
 
@@ -172,7 +174,8 @@ def expand_channels_uploads(channels: DataFrame, playlist_items: DataFrame,
     uploads = channels.where(F.col("uploads_playlist").isNotNull()).select(
         "channel_id", F.col("uploads_playlist").alias("playlist_id")
     )
-    videos = expand_playlists(playlist_items, pages)
+    own_items = playlist_items.join(uploads.select("playlist_id").distinct(), "playlist_id", "left_semi")
+    videos = expand_playlists(own_items, pages)
     return uploads.join(videos, "playlist_id").select("channel_id", "position", "video_id")
 
 
@@ -182,10 +185,12 @@ def resolve_handles(handles: DataFrame, handle_search: DataFrame) -> DataFrame:
     ``handles`` has one column ``handle``. Only the rows of the latest fetch count; the
     smallest hit_rank wins, ties to the smallest channel_id.
     """
+    handles = handles.distinct()
+    handle_search = handle_search.join(handles, "handle", "left_semi")
     latest_fetch = handle_search.groupBy("handle").agg(F.max("fetched_at").alias("fetched_at"))
     hits = handle_search.join(latest_fetch, ["handle", "fetched_at"])
     top = first_per_key(hits, ["handle"], [F.col("hit_rank"), F.col("channel_id")])
-    return handles.distinct().join(top.select("handle", "channel_id"), "handle", "left")
+    return handles.join(top.select("handle", "channel_id"), "handle", "left")
 
 
 # ----- DuckDB SQL stating the expected result over the landed tables (for tests) -----

@@ -39,18 +39,19 @@ def is_usable(df: DataFrame) -> Column:
     return (F.col("http_status") == 200) & is_valid_json(F.col("body"))
 
 
+def failure_reason(df: DataFrame) -> Column:
+    """Why a response can't be used: error status, or a body that is not JSON; null if it can."""
+    return F.when(~is_usable(df), F.when(F.col("http_status") != 200, F.lit("http_error"))
+                  .otherwise(F.lit("unparsable")))
+
+
 def malformed_responses(video_responses: DataFrame, channel_responses: DataFrame) -> DataFrame:
     """Unusable landed rows with a reason: error status, or a body that is not JSON."""
     def rejected(df: DataFrame, source: str) -> DataFrame:
         return (
-            df.where(~is_usable(df))
-            .select(
-                F.lit(source).alias("source"),
-                "request_id",
-                "http_status",
-                F.when(F.col("http_status") != 200, F.lit("http_error"))
-                .otherwise(F.lit("unparsable")).alias("reason"),
-            )
+            df.select(F.lit(source).alias("source"), "request_id", "http_status",
+                      failure_reason(df).alias("reason"))
+            .where(F.col("reason").isNotNull())
         )
 
     return rejected(video_responses, "video").unionByName(
@@ -149,6 +150,46 @@ def latest_video_items(video_responses: DataFrame, wanted_ids: DataFrame | None
     return latest.select(*flatten_item(F.col("item"), dialect))
 
 
+def video_view_growth(video_responses: DataFrame) -> DataFrame:
+    """Views gained per day between the first and the latest landed lookup of each video."""
+    seen = video_items(video_responses).select(
+        F.col("item.id").alias("video_id"), "fetched_at", "request_id",
+        F.col("item.statistics.viewCount").try_cast("bigint").alias("views"),
+    ).where(F.col("video_id").isNotNull() & F.col("views").isNotNull())
+    # Of several lookups at one time, the one with the larger request id counts at both ends.
+    ends = seen.groupBy("video_id").agg(
+        F.min(F.struct("fetched_at", -F.col("request_id"), "views")).alias("first"),
+        F.max(F.struct("fetched_at", "request_id", "views")).alias("last"))
+    days = (F.unix_micros("last.fetched_at") - F.unix_micros("first.fetched_at")) / 86400e6
+    return ends.where(F.col("first.fetched_at") < F.col("last.fetched_at")).select(
+        "video_id",
+        F.col("first.fetched_at").alias("first_seen"), F.col("last.fetched_at").alias("last_seen"),
+        F.col("first.views").alias("first_views"), F.col("last.views").alias("last_views"),
+        ((F.col("last.views") - F.col("first.views")) / days).alias("views_per_day"),
+    )
+
+
+def lookups_to_retry(video_responses: DataFrame, channel_responses: DataFrame) -> DataFrame:
+    """Video and channel ids whose every landed lookup failed, with the latest reason."""
+    def asked(df: DataFrame, source: str, ids: Column) -> DataFrame:
+        return df.select(
+            F.lit(source).alias("source"), F.explode(ids).alias("id"), "request_id", "fetched_at",
+            failure_reason(df).alias("reason"))
+
+    lookups = asked(video_responses, "video", F.split("requested_ids", ",")).unionByName(
+        asked(channel_responses, "channel", F.array("channel_id")))
+    failed = F.col("reason").isNotNull()
+    return (
+        lookups.where(F.col("id") != "").groupBy("source", "id").agg(
+            F.count_distinct("request_id").alias("attempts"),
+            F.max(F.struct("fetched_at", "request_id", "reason")).alias("last"),
+            F.every(failed).alias("_all_failed"))
+        .where("_all_failed")
+        .select("source", "id", "attempts", F.col("last.fetched_at").alias("last_tried"),
+                F.col("last.reason").alias("last_reason"))
+    )
+
+
 def flatten_channels(channel_responses: DataFrame) -> DataFrame:
     """One row per channel from its latest usable lookup with a non-empty item list."""
     usable = channel_responses.where(is_usable(channel_responses))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbase.operators import channels as ch
+from reelbase.operators.common import cut_lineage
 from reelbase.operators.responses import flatten_channels
 from reelbase.plans.workspace import Workspace
 from reelbase.sources import tables as tb
@@ -22,7 +23,8 @@ def run_refresh_channels(spark: SparkSession, landed: str, workspace: Workspace,
     stored = workspace.channels.read()
     lookups = flatten_channels(tb.read_table(spark, landed, "channel_responses"))
     profiles = ch.channel_profiles(catalog_raw) if full else ch.new_channels(catalog_raw, stored)
-    merged = ch.upsert_channels(stored, ch.enrich_channels(profiles, lookups))
+    # Written once: the merge reads the incoming rows twice.
+    merged = ch.upsert_channels(stored, cut_lineage(ch.enrich_channels(profiles, lookups)))
     version = workspace.channels.write_version(merged)
     return workspace.channels.read(version)
 

@@ -49,9 +49,13 @@ def to_stored(rows: DataFrame, dialect: str = "current") -> DataFrame:
 
 
 def new_catalog_rows(spark: SparkSession, landed: str, catalog_raw: DataFrame,
-                     dialect: str = "current") -> tuple[DataFrame, DataFrame]:
-    """(typed new rows with ingest_seq, rejected seeds) for one ingest run."""
-    seeds = tb.load_seed_urls(spark, landed)
+                     dialect: str = "current", seeds: DataFrame | None = None,
+                     ) -> tuple[DataFrame, DataFrame]:
+    """(typed new rows with ingest_seq, rejected seeds) for one ingest run.
+
+    ``seeds`` (seed_seq, url) default to the landed seed table.
+    """
+    seeds = tb.load_seed_urls(spark, landed) if seeds is None else seeds
     playlist_items = tb.read_table(spark, landed, "playlist_items")
     responses = tb.read_table(spark, landed, "video_responses")
     classified = cand.classify_urls(seeds, dialect)
@@ -73,7 +77,8 @@ def new_catalog_rows(spark: SparkSession, landed: str, catalog_raw: DataFrame,
     rejected = cand.rejected_inputs(seeds, classified, candidates, refused)
 
     wanted = cand.distinct_new_video_ids(candidates, known)
-    fetched = latest_video_items(responses, wanted, flatten_dialect)
+    # Written once: numbering reads its input twice, and responses are costly to parse.
+    fetched = cut_lineage(latest_video_items(responses, wanted, flatten_dialect))
     last_seq = catalog_raw.agg(F.max("ingest_seq")).first()[0]
     start = (last_seq if last_seq is not None else -1) + 1
     numbered = dense_index(fetched, "video_id")
@@ -82,15 +87,14 @@ def new_catalog_rows(spark: SparkSession, landed: str, catalog_raw: DataFrame,
 
 
 def run_ingest(spark: SparkSession, landed: str, workspace: Workspace,
-               dialect: str = "current") -> DataFrame:
-    """Append the new videos of the seeds in ``landed`` to the workspace catalog.
+               dialect: str = "current", seeds: DataFrame | None = None) -> DataFrame:
+    """Append the new videos of the seeds to the workspace catalog.
 
-    Returns the appended rows (typed). The rows are checkpointed before the append so
-    that the returned rows are exactly the appended ones.
+    Returns the appended rows (typed). They are numbered from a written table, so the
+    returned rows are exactly the appended ones.
     """
     catalog_raw = workspace.catalog.read()
-    rows, rejected = new_catalog_rows(spark, landed, catalog_raw, dialect)
-    rows = cut_lineage(rows)
+    rows, rejected = new_catalog_rows(spark, landed, catalog_raw, dialect, seeds)
     rejected.write.parquet(workspace.run_folder("rejected_seeds"))
     quarantined_rows(tb.read_table(spark, landed, "video_responses")).write.parquet(
         workspace.run_folder("quarantine")
@@ -102,26 +106,27 @@ def run_ingest(spark: SparkSession, landed: str, workspace: Workspace,
 
 def ingest_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Current-rules ingest into a fresh workspace started from ``folder``."""
-    workspace = Workspace.scratch(spark, folder, "ingest", ("catalog",))
+    workspace = Workspace.scratch(spark, folder, "ingest")
     return run_ingest(spark, folder, workspace, "current")
 
 
 def ingest_videos_legacy(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy-rules ingest (videos and handles routed too) into a fresh workspace."""
-    workspace = Workspace.scratch(spark, folder, "ingest-legacy", ("catalog",))
+    workspace = Workspace.scratch(spark, folder, "ingest-legacy")
     return run_ingest(spark, folder, workspace, "legacy")
 
 
-def run_harvest(spark: SparkSession, landed: str, workspace: Workspace) -> DataFrame:
+def run_harvest(spark: SparkSession, landed: str, workspace: Workspace,
+                seeds: DataFrame | None = None) -> DataFrame:
     """Extractor-style harvest: ingest, compact the catalog, then summarise it."""
     from reelbase.plans.compaction import run_compaction
 
-    run_ingest(spark, landed, workspace, "extractor")
+    run_ingest(spark, landed, workspace, "extractor", seeds)
     compacted = run_compaction(spark, workspace)
     return cat.harvest_summary(compacted)
 
 
 def harvest_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Extractor-rules harvest into a fresh workspace; returns the summary row."""
-    workspace = Workspace.scratch(spark, folder, "harvest", ("catalog",))
+    workspace = Workspace.scratch(spark, folder, "harvest")
     return run_harvest(spark, folder, workspace)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.operators import report as rep
+from reelbase.operators.common import cut_lineage
 from reelbase.session import scratch_path
 from reelbase.sources import tables as tb
 from reelbase.schemas import BREAKDOWN_STATS
@@ -21,13 +22,13 @@ SECTION_KEYS = {"language": "Audio Language", "category": "Category", "topic": "
 def run_catalog_report(spark: SparkSession, catalog_raw: DataFrame, out_dir: str
                        ) -> tuple[DataFrame, DataFrame]:
     """Compute and write the report; returns (summary rows, stacked sections)."""
-    # Both results are small (one row per key); keep them for the writes and the caller.
-    sections = rep.sectioned_breakdowns(catalog_raw).persist()
-    summary = rep.summary_metrics(catalog_raw).persist()
+    # Both results are small (one row per key) and read several times. The summary is eight
+    # rows; one file keeps them in order.
+    place = F.array_position(F.array(*map(F.lit, SECTION_KEYS)), F.col("section"))
+    sections = cut_lineage(rep.sectioned_breakdowns(catalog_raw)).orderBy(place, "key")
+    summary = cut_lineage(rep.summary_metrics(catalog_raw).coalesce(1))
     out = out_dir.rstrip("/")
-    # The summary is eight rows; one file keeps them in order.
     summary.coalesce(1).write.option("header", True).csv(f"{out}/summary")
-    # ``sections`` is already sorted by (section, key); a filter keeps that order.
     for section, header in SECTION_KEYS.items():
         (
             sections.where(F.col("section") == section)

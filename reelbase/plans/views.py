@@ -1,7 +1,9 @@
 """Read-only catalog queries over a folder of landed tables.
 
 Every function takes ``(spark, folder)``, reads the tables it needs from ``folder``
-with their declared schemas and returns a lazy DataFrame.
+with their declared schemas and returns a DataFrame. Queries that walk playlist pages or
+read a costly step twice write that step to the checkpoint folder when called; all others
+are lazy.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from reelbase.operators import channels as ch
 from reelbase.operators import expand as ex
 from reelbase.operators import report as rep
 from reelbase.operators import responses as resp
+from reelbase.operators.common import cut_lineage
 from reelbase.sources import tables as tb
 
 
@@ -207,7 +210,8 @@ def enrich_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_channels(spark: SparkSession, folder: str) -> DataFrame:
     """The stored channel table with the enriched new channels merged in."""
-    return ch.upsert_channels(tb.load_stored_channels(spark, folder), enrich_channels(spark, folder))
+    incoming = cut_lineage(enrich_channels(spark, folder))  # read twice by the merge
+    return ch.upsert_channels(tb.load_stored_channels(spark, folder), incoming)
 
 
 def channel_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,7 +281,8 @@ def lookup_videos(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_fetch_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The wanted new ids in request batches of at most fifty."""
-    return cand.plan_fetch_batches(distinct_new_video_ids(spark, folder))
+    wanted = cut_lineage(distinct_new_video_ids(spark, folder))  # read twice by the numbering
+    return cand.plan_fetch_batches(wanted)
 
 
 def seed_yield(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,3 +311,24 @@ def rejected_inputs(spark: SparkSession, folder: str) -> DataFrame:
 def publish_month_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, hours and views per UTC publish month."""
     return rep.publish_month_activity(tb.load_raw_catalog(spark, folder))
+
+
+def channel_upload_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos of each channel's uploads playlist that the catalog lacks."""
+    return ch.upload_gaps(expand_channels_uploads(spark, folder), known_video_ids(spark, folder))
+
+
+def language_share_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and hours of each channel by audio language."""
+    return ch.language_share_by_channel(tb.load_raw_catalog(spark, folder))
+
+
+def video_view_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Views that each video gained per day between its first and latest lookup."""
+    return resp.video_view_growth(tb.read_table(spark, folder, "video_responses"))
+
+
+def lookups_to_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """Video and channel ids that no landed lookup has answered yet."""
+    return resp.lookups_to_retry(tb.read_table(spark, folder, "video_responses"),
+                                 tb.read_table(spark, folder, "channel_responses"))

@@ -1,11 +1,10 @@
 """File-system helpers and versioned tables.
 
-A versioned table is a folder of numbered version folders ``v=00000001`` ... Each
-version is a complete parquet table written by one Spark job; Spark's committer
-writes ``_SUCCESS`` only when the job commits, so readers take the newest version
-that has it and never see a partial table. Older versions stay readable as archives.
-Appends add files to the newest version in one committed job. One writer at a time
-is assumed.
+A versioned table is a folder of numbered version folders. ``v=00000001`` holds a whole
+table; ``v=00000002-added`` holds only the rows added to the version before it. Each
+folder is written by one Spark job, whose committer writes ``_SUCCESS`` when the job
+commits; folders without it are ignored, so readers never see part of a write. Every
+older version stays readable. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
+ADDED = "-added"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -66,25 +66,33 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
 
 
 class VersionedTable:
-    """A parquet table kept as numbered versions under one root folder."""
+    """A parquet table kept as numbered versions under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str, schema):
+    ``start`` is read as version 0: a table that lies elsewhere and is built on, not copied.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema, start: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.start = start
+
+    def _folders(self) -> dict[int, str]:
+        """Names of all version folders by number, committed or not."""
+        found = {}
+        for name in list_children(self.spark, self.root):
+            number = name.removeprefix(VERSION_PREFIX).removesuffix(ADDED)
+            if name.startswith(VERSION_PREFIX) and number.isdigit():
+                found[int(number)] = name
+        return found
 
-    def version_path(self, number: int) -> str:
-        return f"{self.root}/{VERSION_PREFIX}{number:08d}"
+    def _committed(self) -> dict[int, str]:
+        return {number: name for number, name in sorted(self._folders().items())
+                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS")}
 
     def versions(self) -> list[int]:
         """Committed version numbers in ascending order."""
-        found = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit():
-                number = int(name[len(VERSION_PREFIX):])
-                if path_exists(self.spark, f"{self.version_path(number)}/_SUCCESS"):
-                    found.append(number)
-        return sorted(found)
+        return [0] * (self.start is not None) + list(self._committed())
 
     def latest(self) -> int | None:
         versions = self.versions()
@@ -92,23 +100,42 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read a version (default: the newest); no version reads as empty."""
-        number = self.latest() if version is None else version
-        if number is None:
+        parts = self._parts(version)
+        rows = self._rows(parts)
+        if self.start is None or any(not name.endswith(ADDED) for name in parts.values()):
+            return rows
+        start = self.start.select(*self.schema.fieldNames())
+        return start.unionByName(rows) if parts else start
+
+    def read_since(self, version: int) -> DataFrame:
+        """Rows written after a version: those added, or the whole table if it was replaced."""
+        return self._rows({n: name for n, name in self._parts().items() if n > version})
+
+    def _parts(self, version: int | None = None) -> dict[int, str]:
+        """The newest whole version up to ``version`` and what was added to it since."""
+        parts: dict[int, str] = {}
+        for number, name in self._committed().items():
+            if version is None or number <= version:
+                parts = {**(parts if name.endswith(ADDED) else {}), number: name}
+        return parts
+
+    def _rows(self, parts: dict[int, str]) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(number))
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.root}/{name}" for name in parts.values()])
+
+    def _write(self, df: DataFrame, suffix: str) -> int:
+        # Numbers of jobs that never committed are passed over.
+        number = max(self._folders(), default=0) + 1
+        df.select(*self.schema.fieldNames()).write.mode("error").parquet(
+            f"{self.root}/{VERSION_PREFIX}{number:08d}{suffix}")
+        return number
 
     def write_version(self, df: DataFrame) -> int:
-        """Write ``df`` as a new version and return its number."""
-        number = (self.latest() or 0) + 1
-        while path_exists(self.spark, self.version_path(number)):
-            number += 1  # skip folders of jobs that never committed
-        df.select(*self.schema.fieldNames()).write.mode("error").parquet(self.version_path(number))
-        return number
+        """Write ``df`` as a whole new version and return its number."""
+        return self._write(df, "")
 
     def append(self, df: DataFrame) -> int:
-        """Add the rows of ``df`` to the newest version in one committed write."""
-        number = self.latest()
-        if number is None:
-            return self.write_version(df)
-        df.select(*self.schema.fieldNames()).write.mode("append").parquet(self.version_path(number))
-        return number
+        """Write the newest version plus the rows of ``df`` as a new version: only they are written."""
+        return self._write(df, "" if self.latest() is None else ADDED)

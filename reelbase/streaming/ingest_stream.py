@@ -9,29 +9,41 @@ its own output instead of adding to it; the checkpoint records which batches are
 done, so nothing is lost or repeated. The current catalog view keeps, per video id,
 the arrival with the latest fetch time (ties: larger request id), so late and
 re-landed rows settle to the same result whatever the arrival order.
+
+``run_ingest_stream`` also appends every new video to the catalog of a workspace, once, with
+the metadata it first arrived with. A replayed batch finds its videos among the rows that
+were added since the stream began and adds none again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.operators.common import cut_lineage, latest_per_key
+from reelbase.operators.common import cut_lineage, dense_index, latest_per_key
 from reelbase.operators.responses import flatten_item, is_usable, video_items
+from reelbase.plans.ingest import to_stored
+from reelbase.plans.workspace import Workspace
 from reelbase.schemas import VIDEO_COLUMNS, VIDEO_RESPONSE_SCHEMA
-from reelbase.session import scratch_path
 from reelbase.sources import tables as tb
-from reelbase.sources.storage import stream_source
+from reelbase.sources.storage import list_children, path_exists, stream_source
 
 
 def start_ingest_stream(spark: SparkSession, source_dir: str, known_ids: DataFrame,
                         out_dir: str, checkpoint_dir: str, glob: str = "*.parquet",
-                        available_now: bool = True):
-    """Start the stream; returns the StreamingQuery."""
+                        available_now: bool = True, files_per_batch: int = 64,
+                        on_arrivals: Callable[[DataFrame], None] | None = None):
+    """Start the stream; returns the StreamingQuery.
+
+    ``on_arrivals`` is called with the arrivals of each batch once they are written. It is
+    called again if the batch is replayed.
+    """
     responses = (
         spark.readStream.schema(VIDEO_RESPONSE_SCHEMA)
         .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", 64)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
     out = out_dir.rstrip("/")
@@ -45,7 +57,10 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, known_ids: DataFra
         fresh = latest_per_key(items, ["video_id"]).select(
             "request_id", "fetched_at", *flatten_item(F.col("item"))
         )
-        fresh.write.mode("overwrite").parquet(f"{out}/arrivals/batch={batch_id}")
+        arrivals = f"{out}/arrivals/batch={batch_id}"
+        fresh.write.mode("overwrite").parquet(arrivals)
+        if on_arrivals:
+            on_arrivals(spark.read.schema(fresh.schema).parquet(arrivals))
 
     writer = responses.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint_dir
@@ -62,14 +77,45 @@ def arrived_videos(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(arrivals, ["video_id"]).select(*VIDEO_COLUMNS)
 
 
-def ingest_videos_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed video responses of ``folder`` to completion; return the view."""
-    root = scratch_path(spark, "ingest-stream")
-    # Written once as a narrow table, so micro-batches do not re-scan the catalog.
-    known = cut_lineage(tb.known_video_ids(tb.load_raw_catalog(spark, folder)))
-    source, glob = stream_source(spark, folder, "video_responses")
-    query = start_ingest_stream(
-        spark, source, known, f"{root}/out", f"{root}/checkpoint", glob=glob
-    )
-    query.awaitTermination()
+def known_at_start(spark: SparkSession, workspace: Workspace, root: str) -> tuple[int, DataFrame]:
+    """The catalog version that the stream under ``root`` began with, and its video ids.
+
+    Written once as a narrow table, so neither batches nor restarts scan the catalog for ids.
+    """
+    for name in list_children(spark, f"{root}/known"):
+        if path_exists(spark, f"{root}/known/{name}/_SUCCESS"):
+            return int(name), spark.read.parquet(f"{root}/known/{name}")
+    version = workspace.catalog.latest() or 0
+    path = f"{root}/known/{version}"
+    tb.known_video_ids(workspace.catalog.read()).write.mode("overwrite").parquet(path)
+    return version, spark.read.parquet(path)
+
+
+def run_ingest_stream(spark: SparkSession, landed: str, workspace: Workspace, root: str) -> DataFrame:
+    """Stream the landed video responses to their end; append new videos to the catalog.
+
+    ``root`` keeps the state of the stream; a later call with the same folder goes on from
+    there. Returns the current view of all arrived videos.
+    """
+    version, known = known_at_start(spark, workspace, root)
+    last = workspace.catalog.read(version).agg(F.max("ingest_seq")).first()[0]
+
+    def append(arrivals: DataFrame) -> None:
+        added = workspace.catalog.read_since(version)
+        newest = added.agg(F.max("ingest_seq")).first()[0]
+        start = max((seq for seq in (last, newest) if seq is not None), default=-1) + 1
+        new = cut_lineage(arrivals.join(added.select("video_id"), "video_id", "left_anti"))
+        if not new.isEmpty():
+            workspace.catalog.append(to_stored(dense_index(new, "video_id").withColumn(
+                "ingest_seq", F.lit(start) + F.col("idx"))))
+
+    source, glob = stream_source(spark, landed, "video_responses")
+    start_ingest_stream(spark, source, known, f"{root}/out", f"{root}/checkpoint", glob=glob,
+                        on_arrivals=append).awaitTermination()
     return arrived_videos(spark, f"{root}/out")
+
+
+def ingest_videos_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed responses into a fresh workspace; returns the arrived videos."""
+    workspace = Workspace.scratch(spark, folder, "ingest-stream")
+    return run_ingest_stream(spark, folder, workspace, f"{workspace.root}/stream")

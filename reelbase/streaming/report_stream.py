@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelbase.operators.report import _finish
 from reelbase.schemas import CATALOG_SCHEMA
 from reelbase.session import scratch_path
-from reelbase.sources.storage import list_children, stream_source
+from reelbase.sources.storage import list_children, path_exists, stream_source
 
 
 def start_report_stream(spark: SparkSession, source_dir: str, out_dir: str,
@@ -51,7 +51,8 @@ def start_report_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
 def current_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest complete per-language table, with means and labels."""
-    batches = sorted(n for n in list_children(spark, out_dir) if n.startswith("batch="))
+    batches = sorted(n for n in list_children(spark, out_dir) if n.startswith("batch=")
+                     and path_exists(spark, f"{out_dir.rstrip('/')}/{n}/_SUCCESS"))
     latest = spark.read.parquet(f"{out_dir.rstrip('/')}/{batches[-1]}")
     return _finish(latest, ["audio_language"]).orderBy("audio_language")
 

@@ -136,6 +136,7 @@ def test_report_files(spark, folder):
     out = scratch_path(spark, "t-report")
     raw = tb.load_raw_catalog(spark, folder)
     summary, sections = run_catalog_report(spark, raw, out)
+    assert sections.collect() == rep.sectioned_breakdowns(raw).collect()
     metrics = [tuple(r) for r in spark.read.option("header", True).csv(f"{out}/summary").collect()]
     assert metrics == [tuple(r) for r in summary.collect()]
     assert [m for m, _ in metrics][:3] == ["Total Duration of All Videos", "Total Videos", "Unique Channels"]
