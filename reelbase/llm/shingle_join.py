@@ -287,18 +287,25 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         tried = tried.unionByName(verified(cut_lineage(
             pairs_of(by_chance, CHANCE_PAIRS).join(tried, ["a", "b"], "left_anti"))))
 
-    # Second step: all candidates that the first step left in different groups.
-    open_ = undecided(tried)
+    # Second step: all candidates that the first step left in different groups. Two documents that
+    # share a run of n-grams meet at its first one only: there the n-grams before differ.
+    open_ = undecided(tried).withColumn(
+        "previous", F.lag("token").over(Window.partitionBy("node").orderBy("place")))
     left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{side}") for c in
-                                           ("node", "n", "place", "component"))) for side in "ab")
+                                           ("node", "n", "place", "component", "previous"))) for side in "ab")
+    run_start = F.coalesce(F.col("previous_a") != F.col("previous_b"), F.lit(True))
     shorter = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("node_a") < F.col("node_b")))
-    rest = F.least(F.col("n_a") - F.max("place_a"), F.col("n_b") - F.max("place_b")) - 1
+    # What lies before an n-gram in both documents, and from it on, bounds what they share.
+    around = (F.least("place_a", "place_b")
+              + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")))
+    # Nothing before the first n-gram in common is shared.
+    most = F.least(F.col("n_a") - F.min("place_a"), F.col("n_b") - F.min("place_b"))
     candidates = (
         left.join(right, "token")
-        .where(shorter & (F.col("component_a") != F.col("component_b"))
-               & (F.col("n_a") * 100 >= F.col("n_b") * percent))
+        .where(shorter & run_start & (F.col("component_a") != F.col("component_b"))
+               & (F.col("n_a") * 100 >= F.col("n_b") * percent) & enough(around))
         .groupBy("node_a", "node_b", "n_a", "n_b")
-        .agg((F.count(F.lit(1)) + rest).alias("most")).where(enough(F.col("most")))
+        .agg(most.alias("most")).where(enough(F.col("most")))
         .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         .join(tried, ["a", "b"], "left_anti")
     )
