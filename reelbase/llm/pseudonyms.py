@@ -6,8 +6,15 @@ Feistel network permutes each valid value within its own format, so the pseudony
 too, the same value gets the same pseudonym in every document, and who holds the key can
 turn it back.
 
+Values may stand side by side. Where a form could take in the start of the next value, the
+lengths of account and phone numbers by country tell where it ends; where those vary, it ends
+before the next valid value, and else takes in all that fits. What fails its check is searched
+again for shorter and other values.
+
 Defined results: a null text stays null; texts without such values are unchanged; numbers
-that fail their check are left alone; every other column passes through.
+that fail their check are left alone; every other column passes through. Five or more groups
+of four digits can hold a card number in two places: the first valid one is taken, and turning
+back may then find the other.
 """
 
 from __future__ import annotations
@@ -28,6 +35,20 @@ FIRST_DAY = datetime.date(1900, 1, 1)
 DAYS = (datetime.date(2100, 1, 1) - FIRST_DAY).days
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 HEX = "0123456789abcdef"
+# Characters of an account number (IBAN) by country.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+# Digits after the country code where all phone numbers of a country have equally many.
+PHONE_DIGITS = {8: "45|47|65|852", 9: "27|31|33|34|40|41|48|61|351|380|420|421",
+                10: "1|7|30|44|52|90|91"}
+EXACT_PHONE = re.compile(r"\+\d{9,15}(?!\d)|" + "|".join(
+    rf"\+(?:{codes})(?=\D)(?:[ .-]?\(0\))?(?:[ .()-]{{0,2}}\d){{{n}}}(?!\d)"
+    for n, codes in PHONE_DIGITS.items()))
 
 
 def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -166,23 +187,59 @@ KINDS: list[tuple[str, str, Callable[[str, bytes, bool], str | None]]] = [
     ("phone", r"(?<!\d)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
               r"|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])", phone),
 ]
-FORM = re.compile("|".join(f"(?P<{name}>{form})" for name, form, _ in KINDS))
-CHANGES = {name: change for name, _, change in KINDS}
+FORM = re.compile("|".join(f"(?:{form})" for _, form, _ in KINDS))
+FORMS = [(name, re.compile(form), change) for name, form, change in KINDS]
 # Every form holds one of these; most texts have none and are passed on after this search.
 SIGN = re.compile(r"[0-9@]")
 
 
+def account_ends(text: str, start: int, end: int) -> list[int]:
+    """Where an account number may end: by its country's length, or else with the whole form."""
+    length = ACCOUNT_LENGTHS.get(text[start:start + 2])
+    blanks = [i for i in range(start, end) if text[i] == " "]
+    return [i for i in blanks if len(text[start:i].replace(" ", "")) == length] + [end]
+
+
+def phone_ends(text: str, start: int, end: int, key: bytes, back: bool) -> list[int]:
+    """Where a phone number may end: by its country's length, or else before the next value."""
+    if exact := EXACT_PHONE.match(text, start):
+        return [exact.end()]
+    if text[start] != "+":
+        return [end]
+    blanks = [i for i in range(start, end) if text[i] == " "]
+    last = next((i for i in blanks if value_at(text, i + 1, key, back)), end)
+    return [last, *(i for i in reversed(blanks) if i < last)]
+
+
+def value_at(text: str, start: int, key: bytes, back: bool) -> tuple[int, str] | None:
+    """End and replacement of the valid value that starts at a place, if there is one."""
+    for kind, form, change in FORMS:
+        if match := form.match(text, start):
+            ends = [match.end()]
+            if kind == "iban":
+                ends = account_ends(text, start, match.end())
+            elif kind == "phone":
+                ends = phone_ends(text, start, match.end(), key, back)
+            for end in ends:
+                new = change(text[start:end], key + kind.encode(), back)
+                if new is not None:
+                    return end, new
+    return None
+
+
 def pseudonymise(text: str | None, key: bytes, back: bool = False) -> str | None:
     """``text`` with each valid value replaced; ``back`` restores the values."""
     if not text or not SIGN.search(text):
         return text
-
-    def change(match: re.Match) -> str:
-        kind = match.lastgroup
-        new = CHANGES[kind](match[0], key + kind.encode(), back)
-        return match[0] if new is None else new
-
-    return FORM.sub(change, text)
+    out, done, at = [], 0, 0
+    while match := FORM.search(text, at):
+        start = match.start()
+        at = start + 1
+        if found := value_at(text, start, key, back):
+            at, new = found
+            out += [text[done:start], new]
+            done = at
+    return "".join([*out, text[done:]])
 
 
 def pseudonymised(docs: DataFrame, key: str, text_col: str = "text",

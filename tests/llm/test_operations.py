@@ -103,6 +103,45 @@ def test_pseudonyms_keep_format_and_come_back():
     assert pseudonyms.pseudonymise(None, key) is None
 
 
+@pytest.mark.parametrize("values", [
+    # Made up for this test.
+    ["+1 (826) 555-4081", "190.137.223.204"],
+    ["+1 (826) 555-4081", "37.92.178.161"],
+    ["+1 (826) 555-4081", "+1 (843) 555-7672", "1990-02-28"],
+    ["+49 30 1234 5678", "190.137.223.204"],
+    ["+49 30 1234 567", "31.12.1999"],
+    ["+33 1 23 45 67 89", "10.0.0.255"],
+    ["+15550104081", "10.20.30.40"],
+    ["ES91 2100 0418 4502 0005 1332", "4111 1111 1111 1111"],
+    ["GB82 WEST 1234 5698 7654 32", "+1 (826) 555-4081"],
+])
+def test_pseudonyms_of_values_side_by_side(values):
+    alone = [pseudonyms.pseudonymise(v, b"test") for v in values]
+    assert all(a != v for a, v in zip(alone, values))
+    new = pseudonyms.pseudonymise(" ".join(values), b"test")
+    assert new == " ".join(alone)
+    assert pseudonyms.pseudonymise(new, b"test", back=True) == " ".join(values)
+
+
+@pytest.mark.parametrize("value, after", [
+    # Made up for this test.
+    ("+1 (826) 555-4081", " 2023"), ("+33 1 23 45 67 89", " 2023"), ("+15550104081", " 2023"),
+    ("ES91 2100 0418 4502 0005 1332", " BIC"), ("ES9121000418450200051332", " BIC CODE"),
+])
+def test_pseudonyms_end_before_other_words(value, after):
+    new = pseudonyms.pseudonymise(value + after, b"test")
+    assert new == pseudonyms.pseudonymise(value, b"test") + after != value + after
+    assert pseudonyms.pseudonymise(new, b"test", back=True) == value + after
+
+
+def test_values_inside_a_failed_form_are_found():
+    # Made up for this test: the first groups look like an account or card number.
+    for before, value in [("AB12 CDEF GHIJ ", "4111 1111 1111 1111"), ("2024 ", "4111 1111 1111 1111"),
+                          ("", "AB12CDEF" * 4)]:
+        assert pseudonyms.pseudonymise(before + value, b"test") == before + pseudonyms.pseudonymise(value, b"test")
+        assert value not in pseudonyms.pseudonymise(before + value, b"test")
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_feistel_is_a_permutation(size):
     images = [pseudonyms.permute(i, size, b"k") for i in range(size)]
