@@ -102,7 +102,8 @@ def lay_out(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id",
 def schedule(spark: SparkSession, wanted: list[float]) -> DataFrame:
     """The slots: ``slot``, ``_source`` and ``_block``, the block that the slot takes.
 
-    Slots go on a little past the total so that every source finds all its blocks.
+    Slots go on a little past the total so that sources find their blocks. Blocks that still
+    have none, mostly of sources that are tiny beside the others, get one slot each at the end.
     """
     total = sum(wanted)
     slots = int(total / BLOCK_WORDS * 1.02) + 64 * len(wanted) if total else 0
@@ -115,10 +116,23 @@ def schedule(spark: SparkSession, wanted: list[float]) -> DataFrame:
     starts = counts.withColumn("_start", F.sum("_n").over(
         Window.partitionBy("_source").orderBy("_chunk")) - F.col("_n")).drop("_n")
     inside = Window.partitionBy("_source", "_chunk").orderBy("slot")
-    return (
+    regular = (
         named.withColumn("_k", F.row_number().over(inside) - 1).join(starts, ["_source", "_chunk"])
         .select("slot", "_source", (F.col("_start") + F.col("_k")).alias("_block"))
     )
+    blocks = [-(-int(words + 0.5) // BLOCK_WORDS) for words in wanted]
+    # Each source has its own range of slot numbers after the regular ones.
+    needed = spark.createDataFrame(
+        [(i, n, slots + sum(blocks[:i])) for i, n in enumerate(blocks)],
+        "_source int, _blocks long, _after long")
+    had = F.coalesce("_had", F.lit(0))
+    late = (
+        needed.join(counts.groupBy("_source").agg(F.sum("_n").alias("_had")), "_source", "left")
+        .where(had < F.col("_blocks"))
+        .select("_source", "_after", F.explode(F.sequence(had, F.col("_blocks") - 1)).alias("_block"))
+        .select((F.col("_after") + F.col("_block")).alias("slot"), "_source", "_block")
+    )
+    return regular.unionByName(late)
 
 
 def taken_words(laid: DataFrame, wanted: list[float]) -> DataFrame:

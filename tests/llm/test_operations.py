@@ -90,6 +90,16 @@ def test_mix_meets_targets(spark):
     assert source_mix.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_takes_tiny_sources_whole(spark):
+    rng = random.Random(8)
+    rows = [(0, words(rng, 50), "b")] + [(i, words(rng, 4000), "a") for i in range(1, 16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert [r["doc_id"] for r in source_mix.mixed_documents(docs).collect()].count(0) == 2
+    laid, wanted = source_mix.lay_out(source_mix.measured(docs))
+    taken = source_mix.taken_words(laid, wanted).groupBy("source").agg(F.sum("words")).collect()
+    assert dict(map(tuple, taken)) == {"a": 89975, "b": 100}
+
+
 def test_pseudonyms_keep_format_and_come_back():
     key = b"test"
     text = ("card 4111 1111 1111 1111, not 4111111111111112, mail jo.doe7@mail.example, ip 10.0.0.255, "
