@@ -17,7 +17,8 @@ N-grams are 64-bit hashes. Their frequencies are counted over all documents in a
 Defined results: words are separated by white space (blank, tab to carriage return), letters
 A-Z count as a-z; a text with fewer words than an n-gram has one n-gram, all its words; null
 texts and texts without words have no n-gram and no link. Repeated rows are linked. Rows with
-equal ids and different texts are compared as separate documents.
+equal ids and different texts are compared as separate documents. Rows without an id take part
+like all others; a group's id is the smallest that is not null, and null if it has none.
 """
 
 from __future__ import annotations
@@ -215,13 +216,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         yield from set_rows(rank.value, words, percent)(batches)
 
     sets = cut_lineage(texts.mapInArrow(
-        to_sets, "doc_id long, text_hash long, n long, node long, prefix array<long>, classes array<long>"))
-    # One row stands for all documents with an equal set.
+        to_sets, "doc_id long, text_hash long, n long, node long, prefix array<long>, classes array<long>"
+    ).withColumn("row", F.monotonically_increasing_id()))
+    # One row stands for all documents with an equal set, if possible one with an id.
     chosen = cut_lineage(sets.where("n > 0").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("row")).select("node", "row.*"))
-    key = ["node", "doc_id", "text_hash"]
+        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash", "row")).alias("least")
+    ).select("node", "least.doc_id", "least.text_hash", "least.row"))
     postings = (
-        sets.select(*key, "n", "prefix").join(chosen, key)
+        sets.select("row", "n", "prefix").join(chosen.select("row", "node"), "row")
         .select("node", "n", F.posexplode("prefix").alias("place", "token"))
         .select("token", "node", "n", F.col("place").cast("long").alias("place"))
     )
@@ -231,7 +233,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                 .sortWithinPartitions("token", *order).mapInArrow(
                     neighbours, "token long, node long, n long, place long, before long"))
 
-    kinds = sets.join(chosen, key).select("node", "n", "classes").dropDuplicates(["node"])
+    kinds = sets.select("row", "n", "classes").join(chosen.select("row", "node"), "row").drop("row")
     enough = lambda most: most * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
 
     def possible(pairs: DataFrame) -> DataFrame:
@@ -267,8 +269,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     def verified(pairs: DataFrame) -> DataFrame:
         """Compare each pair of nodes (a, b) once."""
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        own = wanted.join(chosen, "node").join(
-            texts, ["doc_id", "text_hash"]).dropDuplicates(["node"]).select("node", "text")
+        named = wanted.join(chosen, "node").select(
+            "node", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        own = named.join(texts, F.col("_id").eqNullSafe(F.col("doc_id")) & (
+            F.col("_hash") == F.col("text_hash"))).dropDuplicates(["node"]).select("node", "text")
         own = cut_lineage(own)
         both = (
             pairs.select("a", "b")
@@ -323,12 +327,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one of smallest id."""
+    """``docs`` with one document of each group of near copies, the one of smallest id.
+
+    A document without an id stays if its group has no id at all. Of rows with equal ids, or
+    without ids, that have the same text, one stays.
+    """
     groups = similar_documents(docs, words, percent, id_col, text_col)
     # Equal ids and copies of whole rows can leave several rows of smallest id: one stays.
     alone = F.col("n_shingles") == 0
     leaders = (
-        groups.where(~alone & (F.col("doc_id") == F.col("component_id")))
+        groups.where(~alone & F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("component", "component_id").agg(F.min("text_hash").alias("_hash"))
         .select(F.col("component_id").alias("_id"), "_hash")
         .unionByName(groups.where(alone).select(

@@ -222,6 +222,19 @@ def test_similar_documents_equal_brute_force(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in rows} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_near_copies_without_ids(spark):
+    rng = random.Random(12)
+    base, unique, other = (words(rng, 60, 5000) for _ in range(3))
+    rows = [(None, base), (5, base), (7, base + " end"), (None, unique), (None, other), (None, other + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["text_hash"]): r for r in shingle_join.similar_documents(docs).collect()}
+    assert len(found) == len(rows) and found.keys() >= {(None, h) for i, h in found if i == 5}
+    assert sorted(r["component_id"] or 0 for r in found.values()) == [0, 0, 0, 5, 5, 5]
+    assert len({r["component"] for r in found.values()}) == 3
+    kept = [tuple(r) for r in shingle_join.one_of_each_group(docs).collect()]
+    assert len(kept) == 3 and {(5, base), (None, unique)} < set(kept)
+
+
 @pytest.mark.parametrize("group", [4000, 1])
 def test_repeated_passages_equal_brute_force(spark, monkeypatch, group):
     monkeypatch.setattr(repeated_passages, "GROUP_CONTEXTS", group)
