@@ -16,7 +16,8 @@ or if the string after it matched inside a run. An anchor with very many differe
 is the one case that no group could hold; its strings meet one by one through their hashes.
 
 Defined results: a null text is empty; texts shorter than ``length`` keep every byte; an empty
-table gives an empty result; repeated rows match each other and are both removed.
+table gives an empty result; repeated rows match each other and are both removed; rows without
+an id take part like all others.
 """
 
 from __future__ import annotations
@@ -264,10 +265,11 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
 
     classes = live.where("mixed").groupBy(*CLASS).agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct(*ROW, "first", "strings")).alias("row"))
-    places = classes.groupBy("row.doc_id", "row.text_hash").agg(F.collect_list(F.struct(
-        *CLASS, "row.first", "row.strings", "copies")).alias("places"))
+    places = classes.groupBy(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash")).agg(
+        F.collect_list(F.struct(*CLASS, "row.first", "row.strings", "copies")).alias("places"))
+    same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     held = cut_lineage(
-        texts.join(places, ROW).dropDuplicates(ROW).select("text", "places")
+        texts.join(places, same_row).dropDuplicates(ROW).select("text", "places")
         .mapInArrow(cut_out(length), "anchor long, context long, strings long, copies long, bytes binary"))
     crowded = held.groupBy("anchor").count().where(F.col("count") > GROUP_CONTEXTS).select("anchor")
     matches = (
@@ -288,8 +290,7 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set(F.struct("low", "high")).alias("found"))
     return (
-        texts.join(removed, F.col("doc_id").eqNullSafe(F.col("_id"))
-                   & (F.col("text_hash") == F.col("_hash")), "left")
+        texts.join(removed, same_row, "left")
         .select("doc_id", "text", "found")
         .mapInArrow(kept_bytes(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )

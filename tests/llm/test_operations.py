@@ -259,6 +259,19 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, group):
         assert rows[i]["n_removed"] == gone.sum()
 
 
+def test_repeated_passages_in_rows_without_ids(spark):
+    rng = random.Random(13)
+    shared = words(rng, 150, 9999)
+    # Two of the three go on alike after the passage, so its edge lies in contexts of their own.
+    texts = [words(rng, 90, 9999) + "<" + shared + end + words(rng, 90, 9999) for end in (">", "]", ">")]
+    schema = "doc_id long, text string"
+    named = repeated_passages.without_repeats(spark.createDataFrame([*enumerate(texts)], schema)).collect()
+    found = repeated_passages.without_repeats(
+        spark.createDataFrame([(i or None, t) for i, t in enumerate(texts)], schema)).collect()
+    assert {r["doc_id"] or 0: r["kept"] for r in found} == {r["doc_id"]: r["kept"] for r in named}
+    assert all(r["n_removed"] >= len(shared) for r in named)
+
+
 def vectors(spark):
     rng = np.random.default_rng(6)
     base = rng.standard_normal((150, 16))
