@@ -4,7 +4,8 @@ A bounded sample of vectors serves as pivots. Every vector is represented by its
 pivots in order, and posted with its position in each of those pivots' inverted files. A
 query adds up, over the files of its own nearest pivots, how well the positions agree; that
 sum ranks all vectors by the footrule distance between the pivot orders. The best
-``RERANKED`` share of each block is then compared exactly.
+``RERANKED`` share of each block is then compared exactly. Equal vectors of a block are ranked
+and compared as one, so copies don't crowd out other candidates.
 
 The index is held in blocks of bounded size, each with its own inverted files, and the
 queries in blocks too; every pair of blocks is one group of work, and the best ``k`` of
@@ -29,7 +30,7 @@ from reelbase.llm.vectors import comparable
 PIVOTS = 256
 # Nearest pivots that represent a vector.
 PLACES = 64
-# Share of a block that is compared exactly, and the fewest vectors compared.
+# Share of a block's distinct vectors that is compared exactly, and the fewest compared.
 RERANKED = 0.12
 LEAST_RERANKED = 1000
 BLOCK_ROWS = 16384
@@ -47,6 +48,12 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     """The best ``k`` of one block for each query."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
+    # Distinct vectors in the order of their smallest ids, and the ids of each, ascending.
+    numbers: dict[bytes, int] = {}
+    group = np.array([numbers.setdefault(v.tobytes(), len(numbers)) for v in vectors])
+    members = np.argsort(group, kind="stable")
+    begin = np.searchsorted(group[members], np.arange(len(numbers) + 1))
+    vectors = vectors[members[begin[:-1]]]
     level = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(1), 0))
     own = nearest_pivots(np.column_stack([vectors, level]), pivots)
     places = own.shape[1]
@@ -55,20 +62,24 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     member, worth = by_pivot // places, (places - by_pivot % places).astype(np.int32)
     bounds = np.searchsorted(own.reshape(-1)[by_pivot], np.arange(len(pivots) + 1))
     asked = nearest_pivots(np.column_stack([queries, np.zeros(len(queries))]), pivots)
-    reranked = min(len(ids), max(LEAST_RERANKED, int(RERANKED * len(ids)), k + 1))
+    reranked = min(len(vectors), max(LEAST_RERANKED, int(RERANKED * len(vectors)), k + 1))
     out = []
     for number, query_id in enumerate(query_ids):
-        agreement = np.zeros(len(ids), np.int64)
+        agreement = np.zeros(len(vectors), np.int64)
         for place, pivot in enumerate(asked[number]):
             a, b = bounds[pivot], bounds[pivot + 1]
             agreement[member[a:b]] += np.minimum(worth[a:b], places - place)
         # One number per vector: better agreement first, then the smaller id.
-        rank = np.arange(len(ids)) - agreement * len(ids)
+        rank = np.arange(len(vectors)) - agreement * len(vectors)
         near = np.argpartition(rank, reranked - 1)[:reranked]
-        near = near[ids[near] != query_id]
         score = vectors[near] @ queries[number]
-        best = np.lexsort((ids[near], -score))[:k]
-        out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near[best]], "score": score[best]}))
+        # k + 1 vectors with k + 1 ids each are enough, as only the query itself drops out.
+        top = np.lexsort((near, -score))[:k + 1]
+        copies = [members[begin[v]:min(begin[v + 1], begin[v] + k + 1)] for v in near[top]]
+        found, score = ids[np.concatenate(copies)], np.repeat(score[top], [*map(len, copies)])
+        found, score = found[found != query_id], score[found != query_id]
+        best = np.lexsort((found, -score))[:k]
+        out.append(pd.DataFrame({"query_id": query_id, "vec_id": found[best], "score": score[best]}))
     return pd.concat(out)
 
 

@@ -304,3 +304,21 @@ def test_nearest_embeddings_equal_brute_force(spark):
         assert [r["vec_id"] for r in sorted((r for r in found if r["query_id"] == query),
                                             key=lambda r: r["rank"])] == order
     assert permutation_index.nearest(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_copies_leave_room_for_other_neighbours(monkeypatch):
+    monkeypatch.setattr(permutation_index, "LEAST_RERANKED", 100)
+    rng = np.random.default_rng(7)
+    centres = rng.standard_normal((40, 16))
+    base = centres[np.arange(2000) % 40] + rng.standard_normal((2000, 16)) * 0.5
+    data = np.concatenate([base, np.repeat(base[:1], 1000, 0)])
+    pivots, longest = base[:256], np.linalg.norm(data, axis=1).max()
+    pivots = np.column_stack([pivots, np.sqrt(longest ** 2 - (pivots ** 2).sum(1))])
+    queries = np.arange(0, 2000, 10)
+    found = permutation_index.search_block(
+        np.arange(3000), data, queries, data[queries], pivots, longest, 20).groupby("query_id")["vec_id"]
+    recall = []
+    for query in queries:
+        order = np.lexsort((np.arange(3000), -(data @ data[query]).round(9)))
+        recall.append(len({*order[order != query][:20]} & {*found.get_group(query)}) / 20)
+    assert np.mean(recall) > 0.95 and min(recall) >= 0.5
