@@ -1,4 +1,4 @@
-"""Removal of long passages that occur more than once, found with a run-length index.
+"""Removal of long passages that occur more than once, found by sorting.
 
 A byte is removed if a string of ``length`` bytes that covers it starts anywhere else too, in
 the same or another document. Matches are judged on the input and never cross documents.
@@ -8,12 +8,9 @@ smallest hash. Equal strings have equal anchors, so only contexts (the strings t
 anchor in one place) whose anchor occurs again can hold a match. Equal contexts count as one
 text with a number of copies, however many documents hold them.
 
-Matching: the remaining contexts meet by anchor, in groups of bounded size. Each group's
-strings are sorted and their Burrows-Wheeler transform, the bytes before them, is compressed
-to runs. A match inside a run extends to the string one byte earlier, so samples at the ends
-of runs are enough: streaming over the text from its end, a string matches if it is sampled
-or if the string after it matched inside a run. An anchor with very many different contexts
-is the one case that no group could hold; its strings meet one by one through their hashes.
+Matching: the remaining contexts meet by anchor, in groups of bounded size, where all their
+strings are ranked and equal ranks are matches. An anchor with very many different contexts is
+the one case that no group could hold; its strings meet one by one through their hashes.
 
 Defined results: a null text is empty; texts shorter than ``length`` keep every byte; an empty
 table gives an empty result; repeated rows match each other and are both removed; rows without
@@ -109,26 +106,8 @@ def string_ranks(data: np.ndarray, length: int) -> np.ndarray:
 
 def index_matches(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Which of the strings that start at ``starts`` (ascending) equal another one of them."""
-    rank = string_ranks(data, length)[starts]
-    order = np.argsort(rank, kind="stable")
-    transform = np.where(starts > 0, data[starts - 1], 0)[order]
-    equal = rank[order][1:] == rank[order][:-1]
-    run_goes_on = equal & (transform[1:] == transform[:-1])
-    # Inside a run a match extends by one byte to the left: that string needs no sample.
-    matched, extends = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
-    matched[order[1:]] |= equal
-    matched[order[:-1]] |= equal
-    extends[order[1:]] |= run_goes_on
-    extends[order[:-1]] |= run_goes_on
-    consecutive = np.append(starts[1:] == starts[:-1] + 1, False)
-    implied = consecutive & np.append(extends[1:], False)
-    sampled = matched & ~implied
-    return stream_matches(sampled, implied)
-
-
-def stream_matches(sampled: np.ndarray, implied: np.ndarray) -> np.ndarray:
-    """Matches of all strings from the samples at run ends, read from the end of the text."""
-    return sampled | implied
+    _, rank, count = np.unique(string_ranks(data, length)[starts], return_inverse=True, return_counts=True)
+    return count[rank] > 1
 
 
 def runs(matched: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +134,7 @@ def scan(length: int):
 
 
 def cut_out(length: int):
-    """Documents with the places of contexts to the contexts' texts, one byte before included."""
+    """Documents with the places of contexts to the contexts' texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, places in zip(batch.column(0).cast(pa.binary()), batch.column(1)):
@@ -163,9 +142,7 @@ def cut_out(length: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[c] for r in rows], pa.int64())
                      for c in ("anchor", "context", "strings", "copies")]
-                    + [pa.array([(text[r["first"] - 1:r["first"]] or b"\0")
-                                 + text[r["first"]:r["first"] + r["strings"] - 1 + length]
-                                 for r in rows], pa.binary())],
+                    + [pa.array([text[r["first"]:r["first"] + r["strings"] - 1 + length] for r in rows], pa.binary())],
                     names=[*CLASS, "strings", "copies", "bytes"])
     return run
 
@@ -176,7 +153,7 @@ def matched_strings(length: int):
         texts = rows["bytes"].to_pylist()
         strings, copies = rows["strings"].to_numpy(), rows["copies"].to_numpy()
         sizes = np.array([*map(len, texts)])
-        begin = np.cumsum(sizes) - sizes + 1
+        begin = np.cumsum(sizes) - sizes
         owner = np.repeat(np.arange(len(texts)), strings)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
         matched = index_matches(np.frombuffer(b"".join(texts), np.uint8), begin[owner] + offset, length)
@@ -217,12 +194,12 @@ def string_hashes(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(column(batch, "bytes").to_pylist()):
-                start = np.arange(1, len(text) - length + 1)
+                start = np.arange(len(text) - length + 1)
                 hashes = RollingHash(np.frombuffer(text, np.uint8)).of(start, start + length)
                 at = pa.array(np.full(len(start), i))
                 yield pa.RecordBatch.from_arrays(
                     [*(column(batch, c).take(at) for c in (*CLASS, "copies")),
-                     pa.array(hashes.view(np.int64)), pa.array(start - 1)],
+                     pa.array(hashes.view(np.int64)), pa.array(start)],
                     names=[*CLASS, "copies", "string", "low"])
     return run
 
