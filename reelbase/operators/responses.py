@@ -45,20 +45,6 @@ def failure_reason(df: DataFrame) -> Column:
                   .otherwise(F.lit("unparsable")))
 
 
-def malformed_responses(video_responses: DataFrame, channel_responses: DataFrame) -> DataFrame:
-    """Unusable landed rows with a reason: error status, or a body that is not JSON."""
-    def rejected(df: DataFrame, source: str) -> DataFrame:
-        return (
-            df.select(F.lit(source).alias("source"), "request_id", "http_status",
-                      failure_reason(df).alias("reason"))
-            .where(F.col("reason").isNotNull())
-        )
-
-    return rejected(video_responses, "video").unionByName(
-        rejected(channel_responses, "channel")
-    ).dropDuplicates(["source", "request_id"])
-
-
 def video_items(video_responses: DataFrame, drop_copies: bool = False) -> DataFrame:
     """One row per (usable response, item): request_id, fetched_at, requested_ids, item.
 

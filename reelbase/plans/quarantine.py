@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.operators.responses import is_usable
+from reelbase.operators.responses import failure_reason
 from reelbase.plans.workspace import Workspace
 from reelbase.sources import tables as tb
 
@@ -19,12 +19,10 @@ def quarantined_rows(video_responses: DataFrame,
                      channel_responses: DataFrame | None = None) -> DataFrame:
     """Unusable rows of the landings given, with source, status, reason and body."""
     def rejected(df: DataFrame, source: str) -> DataFrame:
-        return df.where(~is_usable(df)).select(
+        return df.select(
             F.lit(source).alias("source"), "request_id", "http_status",
-            F.when(F.col("http_status") != 200, F.lit("http_error"))
-            .otherwise(F.lit("unparsable")).alias("reason"),
-            "fetched_at", "body",
-        )
+            failure_reason(df).alias("reason"), "fetched_at", "body",
+        ).where(F.col("reason").isNotNull())
 
     rows = rejected(video_responses, "video")
     if channel_responses is not None:
@@ -45,7 +43,7 @@ def run_quarantine(spark: SparkSession, landed: str, workspace: Workspace) -> Da
 def malformed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the landed responses of ``folder``; returns (source, request_id,
     http_status, reason) of the quarantined rows."""
-    workspace = Workspace.scratch(spark, folder, "quarantine", ())
+    workspace = Workspace.scratch(spark, folder, "quarantine")
     return run_quarantine(spark, folder, workspace).select(
         "source", "request_id", "http_status", "reason"
     )

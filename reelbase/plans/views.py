@@ -103,14 +103,6 @@ def flatten_channels(spark: SparkSession, folder: str) -> DataFrame:
     return resp.flatten_channels(tb.read_table(spark, folder, "channel_responses"))
 
 
-def malformed_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed responses that cannot be used, with the reason."""
-    return resp.malformed_responses(
-        tb.read_table(spark, folder, "video_responses"),
-        tb.read_table(spark, folder, "channel_responses"),
-    )
-
-
 # ----- report ------------------------------------------------------------------------
 
 def duration_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,12 +200,6 @@ def enrich_channels(spark: SparkSession, folder: str) -> DataFrame:
     return ch.enrich_channels(new_channels(spark, folder), lookups)
 
 
-def upsert_channels(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored channel table with the enriched new channels merged in."""
-    incoming = cut_lineage(enrich_channels(spark, folder))  # read twice by the merge
-    return ch.upsert_channels(tb.load_stored_channels(spark, folder), incoming)
-
-
 def channel_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per looked-up channel: reported video count against catalog videos."""
     lookups = resp.flatten_channels(tb.read_table(spark, folder, "channel_responses"))

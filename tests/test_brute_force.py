@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from reelbase.functions.categories import CATEGORY_LABELS
-from reelbase.plans import views
+from reelbase.plans import channel_refresh, views
 from tests.conftest import data_dir
 
 
@@ -226,7 +226,7 @@ def test_channel_tables(spark, folder):
         lk = lookups.get(cid)
         assert r.channel_name == (lk.channel_name if lk else None)
         assert r.total_videos == (lk.total_videos if lk else None)
-    merged = {r.channel_id: r for r in views.upsert_channels(spark, folder).collect()}
+    merged = {r.channel_id: r for r in channel_refresh.upsert_channels(spark, folder).collect()}
     assert set(merged) == set(stored) | new
     for cid in stored:
         if cid not in new:

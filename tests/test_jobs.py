@@ -155,18 +155,21 @@ def csv_files(spark, path):
 
 
 def test_quarantine_written_apart(spark, folder):
-    from reelbase.plans.quarantine import run_quarantine
+    from reelbase.plans.quarantine import malformed_responses, run_quarantine
 
     ws = Workspace(spark, scratch_path(spark, "t-quarantine"))
     got = run_quarantine(spark, folder, ws)
-    expected = views.malformed_responses(spark, folder)
+    expected = malformed_responses(spark, folder)
     assert sorted(map(repr, got.select(*expected.columns).collect())) == \
         sorted(map(repr, expected.collect()))
     assert "body" in got.columns
 
 
 def test_upsert_writes_a_version(spark, folder):
-    from reelbase.plans.channel_refresh import upsert_channels
+    from reelbase.plans.channel_refresh import run_refresh_channels
 
-    got = upsert_channels(spark, folder)
-    assert sorted(map(repr, got.collect())) == sorted(map(repr, views.upsert_channels(spark, folder).collect()))
+    ws = Workspace(spark, scratch_path(spark, "t-upsert"), folder)
+    got = run_refresh_channels(spark, folder, ws)
+    assert ws.channels.versions() == [0, 1]
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, ws.channels.read(1).collect()))
+    assert ws.channels.read(0).count() < got.count()
