@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.llm import (
-    bpe, language_id, permutation_index, pseudonyms, repeated_passages,
+    bpe, language_id, periodic_runs, permutation_index, pseudonyms, repeated_passages,
     shingle_join, source_mix, token_blocks, toxicity, vector_links,
 )
 from reelbase.operators.common import cut_lineage
@@ -95,3 +95,22 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur again."""
     return repeated_passages.without_repeats(documents(spark, folder), length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all runs and of the rest."""
+    found = periodic_runs.with_runs(docs)
+    # The longest run; of equally long ones the first, then the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("place"), (-run["period"]).alias("lag"))))
+    lines = F.transform("runs", lambda run: F.concat_ws(
+        ",", run["start"], run["length"], run["period"]))
+    text = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_longest.place")).alias("start"), F.col("_longest.length").alias("length"),
+        (-F.col("_longest.lag")).alias("period"),
+        F.floor(F.col("_longest.length") * 1000 / -F.col("_longest.lag")).cast("long")
+        .alias("exponent_milli"),
+        F.sha2(text.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
