@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.llm import (
-    bpe, language_id, periodic_runs, permutation_index, pseudonyms, repeated_passages,
-    shingle_join, source_mix, token_blocks, toxicity, vector_links,
+    bpe, collocations, language_id, periodic_runs, permutation_index, pseudonyms,
+    repeated_passages, shingle_join, source_mix, token_blocks, toxicity, vector_links,
 )
 from reelbase.operators.common import cut_lineage
 from reelbase.session import scratch_path
@@ -114,3 +114,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         .alias("exponent_milli"),
         F.sha2(text.cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of each language of the documents."""
+    return collocations.collocations(documents(spark, folder))
