@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.llm import (
-    bpe, collocations, language_id, periodic_runs, permutation_index, pseudonyms,
+    bpe, collocations, language_id, page_text, periodic_runs, permutation_index, pseudonyms,
     repeated_passages, shingle_join, source_mix, token_blocks, toxicity, vector_links,
 )
 from reelbase.operators.common import cut_lineage
@@ -119,3 +119,9 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 most tightly bound phrases of each language of the documents."""
     return collocations.collocations(documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return page_text.with_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
