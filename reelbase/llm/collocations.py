@@ -4,10 +4,10 @@ Every word of a text is a pointer to the suffix that starts there, cut off after
 phrase of interest or at punctuation. Sorted by their leading words, suffixes that begin with
 the same phrase are neighbours, and their number is the phrase's frequency.
 
-1. A first pass adds up how often phrases of one and two words occur, in a hashed table of
+1. A first pass adds up how often phrases of one to three words occur, in a hashed table of
    fixed size. A slot that stays below the least frequency shows that its phrases are too rare,
    so no suffix needs to go on across them. A full table rules out less; results don't change.
-2. A second pass writes the suffixes that are left, equal ones of a batch as one row.
+2. A second pass writes the suffixes that are left, equal ones of a task as one row.
 3. They are dealt to tasks by ranges of their leading words. Each task sorts its pointers by
    multikey three-way quicksort: the part that equals the pivot is one phrase, its size is the
    frequency, and parts that are too small are abandoned. Only phrases at the edges of a range
@@ -41,9 +41,13 @@ NO_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 PIECE_END = b"\xff"
 _MARKED = bytes.maketrans(b"\t" + PIECE_ENDS, b" " + PIECE_END * len(PIECE_ENDS))
-# Slots of the table of short phrases (one bit each is sent to every executor) and of a block.
-SLOTS = 1 << 24
+# Phrases of up to so many words are counted in the table first.
+SHORT = 3
+# Slots of that table (one bit each is sent to every executor) and of a block of it.
+SLOTS = 1 << 25
 BLOCK = 1 << 16
+# Suffixes that a task gathers before it adds up equal ones.
+GATHERED_ROWS = 1 << 21
 # Suffixes that one task sorts.
 SORTED_ROWS = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -71,14 +75,18 @@ class Words:
         self.langs = np.repeat(named.indices.to_numpy().astype(np.int64), np.array(sizes, np.int64))
         self.is_word = self.codes != self.stock.index(PIECE_END) if self.stock else self.codes > 0
 
-    def short_phrases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Slots of each word and of each word with the next one, and where the latter exist."""
+    def short_phrases(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each size up to ``SHORT``: table slots by first word, and where there is a phrase."""
         hashes = pd.util.hash_array(np.array(self.stock, object), categorize=False)[self.codes]
         own = pd.util.hash_array(np.array(self.lang_names, object), categorize=False)[self.langs]
-        single = hashes * _MIX ^ own
-        double = single[:-1] * _MIX + hashes[1:]
         shift = np.uint64(64 - (SLOTS.bit_length() - 1))
-        return (single * _MIX) >> shift, (double * _MIX) >> shift, self.is_word[:-1] & self.is_word[1:]
+        phrases, joined, whole = [], hashes ^ own, self.is_word
+        for size in range(1, SHORT + 1):
+            if size > 1:
+                joined = joined[:-1] * _MIX + hashes[size - 1:]
+                whole = whole[:-1] & self.is_word[size - 1:]
+            phrases.append(((joined * _MIX) >> shift, whole))
+        return phrases
 
 
 def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -88,90 +96,121 @@ def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
 
 
 def frequent_slots(docs: DataFrame, least: int) -> tuple[DataFrame, np.ndarray]:
-    """(lang, words) totals, and one bit for each slot that reaches ``least``."""
+    """(lang, n), the words of each language, and one bit for each slot that reaches ``least``."""
+    # A task's count beyond ``least`` decides the slot already, so small numbers will do.
     counter = np.min_scalar_type(least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, totals = np.zeros(SLOTS, np.uint32), {}
+        slots, totals = np.zeros(SLOTS, counter), {}
         for text in _word_slices(batches):
-            single, double, joined = text.short_phrases()
-            np.add.at(slots, single[text.is_word], 1)
-            np.add.at(slots, double[joined], 1)
+            used, counts = np.unique(np.concatenate(
+                [places[whole] for places, whole in text.short_phrases()]), return_counts=True)
+            slots[used] = np.minimum(slots[used] + counts, least)
             found = np.bincount(text.langs[text.is_word], minlength=len(text.lang_names))
             for name, n in zip(text.lang_names, found.tolist()):
                 totals[name] = totals.get(name, 0) + n
-        # A task's count beyond ``least`` decides the slot already, so small numbers will do.
-        blocks = np.minimum(slots, least).astype(counter).reshape(-1, BLOCK)
-        used = np.flatnonzero(blocks.any(axis=1)) if totals else []
+        blocks = slots.reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
         packed = [pa.compress(blocks[i].tobytes(), "zstd", asbytes=True) for i in used]
-        yield pa.RecordBatch.from_arrays([
-            pa.array([*totals, *[None] * len(packed)], pa.string()),
-            pa.array([*totals.values(), *[None] * len(packed)], pa.int64()),
-            pa.array([*[None] * len(totals), *used], pa.int32()),
-            pa.array([*[None] * len(totals), *packed], pa.binary()),
-        ], names=["lang", "words", "block", "counts"])
+        yield _sums(totals, used.tolist(), packed)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        totals: dict[str, int] = {}
+        blocks: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = np.frombuffer(
-                    pa.decompress(packed.as_buffer(), BLOCK * np.dtype(counter).itemsize, "zstd"), counter)
-                so_far = sums.setdefault(block, np.zeros(BLOCK, np.uint32))
+            for lang, n, block, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                if lang is not None:
+                    totals[lang] = totals.get(lang, 0) + n
+                    continue
+                size = BLOCK * np.dtype(counter).itemsize
+                counts = np.frombuffer(pa.decompress(packed, size, "zstd"), counter)
+                so_far = blocks.setdefault(block, np.zeros(BLOCK, np.int64))
                 np.minimum(so_far + counts, least, out=so_far)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(list(sums), pa.int32()),
-            pa.array([np.packbits(n >= least).tobytes() for n in sums.values()], pa.binary()),
-        ], names=["block", "bits"])
+        yield _sums(totals, list(blocks), [np.packbits(n >= least).tobytes() for n in blocks.values()])
 
-    counted = cut_lineage(docs.mapInArrow(count, "lang string, words long, block int, counts binary"))
-    totals = counted.where("block is null").groupBy("lang").agg(F.sum("words").alias("n"))
+    schema = "lang string, n long, block int, slots binary"
+    sums = cut_lineage(
+        docs.mapInArrow(count, schema).repartition("lang", "block").mapInArrow(add_up, schema))
     reached = np.zeros((SLOTS // BLOCK, BLOCK // 8), np.uint8)
     # One bit a slot reaches the driver.
-    for block, bits in (counted.where("block is not null").select("block", "counts")
-                        .repartition("block").mapInArrow(add_up, "block int, bits binary").collect()):
+    for block, bits in sums.where("lang is null").select("block", "slots").collect():
         reached[block] = np.frombuffer(bits, np.uint8)
-    return totals, reached.ravel()
+    return sums.where("lang is not null").select("lang", "n"), reached.ravel()
+
+
+def _sums(totals: dict[str, int], blocks: list[int], slots: list[bytes]) -> pa.RecordBatch:
+    """Word totals by language, then blocks of the table."""
+    no_lang, no_block = [None] * len(blocks), [None] * len(totals)
+    return pa.RecordBatch.from_arrays([
+        pa.array([*totals, *no_lang], pa.string()), pa.array([*totals.values(), *no_lang], pa.int64()),
+        pa.array([*no_block, *blocks], pa.int32()), pa.array([*no_block, *slots], pa.binary()),
+    ], names=["lang", "n", "block", "slots"])
 
 
 def frequent_suffixes(docs: DataFrame, reached: np.ndarray) -> DataFrame:
     """(lang, suffix, n): up to ``LONGEST`` words from every frequent word on.
 
-    A suffix ends before the first word that makes a rare pair with the word before it. Each
-    of its words is followed by a blank, so that equal leading words are equal leading bytes.
+    A suffix ends before the first word that makes a rare phrase with the one or two words
+    before it. Each of its words is followed by a blank, so that equal leading words are equal
+    leading bytes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(reached)
 
     def reaches(slots: np.ndarray) -> np.ndarray:
         return (shared.value[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7)).astype(np.uint8))) & 1 > 0
 
+    def of_slice(text: Words) -> pa.Table:
+        frequent: list[np.ndarray] = []
+        for slots, whole in text.short_phrases():
+            if frequent:  # a phrase is no more frequent than its parts
+                whole = whole & frequent[-1][:-1] & frequent[-1][1:]
+            hit = np.flatnonzero(whole)
+            frequent.append(np.zeros(len(whole), bool))
+            frequent[-1][hit[reaches(slots[hit])]] = True
+        places = np.flatnonzero(frequent[0])
+        # Equal suffixes get equal numbers. Those that go on get new ones with every word.
+        group, size = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
+        going, numbers = np.arange(len(places)), 0
+        before = text.langs[places]
+        for depth in range(LONGEST):
+            if depth:
+                first = max(depth + 1 - SHORT, 0)
+                at = places[going] + first
+                phrases = frequent[depth - first]
+                goes_on = at < len(phrases)
+                goes_on[goes_on] = phrases[at[goes_on]]
+                going = going[goes_on]
+                before = group[going]
+            values, own = np.unique(
+                before * len(text.stock) + text.codes[places[going] + depth], return_inverse=True)
+            group[going] = numbers + own
+            numbers += len(values)
+            size[going] += 1
+        _, some, counts = np.unique(group, return_index=True, return_counts=True)
+        words = [b" ".join(text.words[i:i + n]) + b" "
+                 for i, n in zip(places[some].tolist(), size[some].tolist())]
+        return pa.table({
+            "lang": pa.array(text.lang_names, pa.string()).take(pa.array(text.langs[places[some]])),
+            "suffix": pa.array(words, pa.binary()).cast(pa.string()), "n": pa.array(counts, pa.int64())})
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[pa.Table] = []
         for text in _word_slices(batches):
-            single, double, joined = text.short_phrases()
-            frequent = text.is_word & reaches(single)
-            goes_on = np.append(joined & frequent[:-1] & frequent[1:] & reaches(double), False)
-            places = np.flatnonzero(frequent)
-            group, size = text.langs[places], np.zeros(len(places), np.int64)
-            alive = np.ones(len(places), bool)
-            # Equal suffixes get equal numbers, word by word.
-            for depth in range(LONGEST):
-                at = np.minimum(places + depth, len(text.codes) - 1)
-                keys = group * (len(text.stock) + 1) + np.where(alive, text.codes[at] + 1, 0)
-                _, first, group, counts = np.unique(
-                    keys, return_index=True, return_inverse=True, return_counts=True)
-                size += alive
-                alive = alive & goes_on[at]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([text.lang_names[i] for i in text.langs[places[first]]], pa.string()),
-                pa.array([b" ".join(text.words[i:i + n]) + b" "
-                          for i, n in zip(places[first].tolist(), size[first].tolist())],
-                         pa.binary()).cast(pa.string()),
-                pa.array(counts),
-            ], names=["lang", "suffix", "n"])
+            gathered.append(of_slice(text))
+            if sum(table.num_rows for table in gathered) > GATHERED_ROWS:
+                yield from _added_up(gathered)
+                gathered = []
+        if gathered:
+            yield from _added_up(gathered)
 
     return docs.mapInArrow(write, "lang string, suffix string, n long")
 
 
+def _added_up(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+    sums = pa.concat_tables(tables).group_by(["lang", "suffix"]).aggregate([("n", "sum")])
+    return sums.select(["lang", "suffix", "n_sum"]).rename_columns(["lang", "suffix", "n"]).to_batches()
+
+
 def equal_parts(keys: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """(a row, number of leading keys, weight) of all equal leading keys that weigh ``least``.
 
