@@ -10,10 +10,10 @@ restart after a committed append adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.functions.lists import join_list
+from reelbase.functions.lists import join_list, list_literal
 from reelbase.functions.timestamps import utc_text
 from reelbase.operators import candidates as cand
 from reelbase.operators import catalog as cat
@@ -25,20 +25,13 @@ from reelbase.schemas import CATALOG_COLUMNS, VIDEO_COLUMNS
 from reelbase.sources import tables as tb
 
 
-def _list_literal(values: Column) -> Column:
-    """A list literal; elements with an apostrophe stand in double quotes."""
-    mark = lambda v: F.when(F.contains(v, F.lit("'")), F.lit('"')).otherwise(F.lit("'"))
-    quoted = F.transform(values, lambda v: F.concat(mark(v), v, mark(v)))
-    return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
-
-
 def to_stored(rows: DataFrame, dialect: str = "current") -> DataFrame:
     """Typed video rows in the catalog's stored text form.
 
     The current and legacy ingest join lists with ", "; the extractor writes list
     literals. Published times are written as ISO text in UTC with a ``Z``.
     """
-    as_text = join_list if dialect != "extractor" else _list_literal
+    as_text = join_list if dialect != "extractor" else list_literal
     published = utc_text(F.col("published"))
     return rows.select(*[
         as_text(F.col(c)).alias(c) if c in ("topics", "tags")

@@ -6,11 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelbase.functions.durations import iso_seconds
-from reelbase.functions.lists import parse_list_text
+from reelbase.functions.lists import list_literal, parse_list_text
 from reelbase.functions.timestamps import utc_text
 from reelbase.operators.responses import is_valid_json
 from reelbase.plans import views
-from reelbase.plans.ingest import _list_literal
 from reelbase.sources.csv_catalog import import_catalog_csv, scan_catalog_tolerant
 from reelbase.sources.tables import load_seed_lines
 from reelbase.streaming import ingest_stream, report_stream
@@ -72,4 +71,4 @@ def test_utc_text_in_any_session_zone(spark, zone):
 
 def test_lists_with_apostrophes_come_back(spark):
     lists = [["rock'n'roll", "plain"], [], ["a, b"]]
-    assert values(spark, lists, lambda x: parse_list_text(_list_literal(x)), "array<string>") == lists
+    assert values(spark, lists, lambda x: parse_list_text(list_literal(x)), "array<string>") == lists
