@@ -9,6 +9,7 @@ from reelbase.schemas import CATALOG_COLUMNS
 from reelbase.session import scratch_path
 from reelbase.sources import csv_catalog as csvc
 from reelbase.sources import tables as tb
+from reelbase.sources.storage import list_files
 from reelbase.streaming.ingest_stream import arrived_videos, start_ingest_stream
 from reelbase.streaming.report_stream import current_report, start_report_stream
 from tests.conftest import data_dir
@@ -37,7 +38,7 @@ def test_channels_csv_round_trip(spark, folder):
     stored = tb.load_stored_channels(spark, folder)
     out = scratch_path(spark, "t-csv")
     csvc.export_channels_csv(stored, out)
-    assert len(csvc.list_files(spark, out, ".csv")) == 1
+    assert len(list_files(spark, out, ".csv")) == 1
     back = {r.channel_id: r for r in csvc.read_channels_csv(spark, out).collect()}
     for r in stored.collect():
         got = back[r.channel_id]
