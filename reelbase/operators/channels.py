@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbase.schemas import CHANNEL_COLUMNS
@@ -26,33 +26,45 @@ def channel_rollup(raw: DataFrame) -> DataFrame:
     )
 
 
-def channel_vocabulary(raw: DataFrame) -> DataFrame:
-    """Per non-null channel: sorted sets of tag and topic pieces (split on ',').
+def _channel_pieces(raw: DataFrame) -> DataFrame:
+    """(channel_id, kind, piece, _views, _seconds): distinct videos, tags and topics per channel.
 
-    Pieces are made distinct per (channel, kind, piece) first, a shuffle spread over
-    all three columns, so the per-channel collection only sees distinct pieces. A null
-    text contributes one null piece, so a channel without pieces still gets a row (with
-    empty sets), and the catalog is read once.
+    Every catalog row counts once for its video, whose sums it adds to, and once for each piece
+    of its tags and topics (split on ','). The shuffle is spread over all of channel, kind and
+    piece, so a channel with a large share of all rows is pre-aggregated before its final task.
     """
-    texts = F.array(
-        F.struct(F.lit("tags").alias("kind"), F.split("tags", ",", -1).alias("pieces")),
-        F.struct(F.lit("topics").alias("kind"), F.split("topics", ",", -1).alias("pieces")),
-    )
-    distinct = (
+    def pieces(kind: str) -> Column:
+        return F.transform(F.split(kind, ",", -1), lambda piece: F.struct(
+            F.lit(kind).alias("kind"), piece.alias("piece"),
+            F.lit(None).cast("long").alias("views"), F.lit(None).cast("long").alias("seconds")))
+
+    video = F.array(F.struct(F.lit("video").alias("kind"), F.col("video_id").alias("piece"),
+                             F.col("views").alias("views"), F.col("length_seconds").alias("seconds")))
+    none = F.filter(video, lambda entry: F.lit(False))
+    return (
         raw.where(F.col("channel_id").isNotNull())
-        .select("channel_id", F.explode(texts).alias("p"))
-        .select("channel_id", "p.kind", F.explode_outer("p.pieces").alias("piece"))
-        .distinct()
-    )
-    return distinct.groupBy("channel_id").agg(
-        F.array_sort(F.collect_list(F.when(F.col("kind") == "tags", F.col("piece")))).alias("tags"),
-        F.array_sort(F.collect_list(F.when(F.col("kind") == "topics", F.col("piece")))).alias("topics"),
+        .select("channel_id", F.explode(F.concat(
+            video, F.coalesce(pieces("tags"), none), F.coalesce(pieces("topics"), none))).alias("e"))
+        .groupBy("channel_id", "e.kind", "e.piece")
+        .agg(F.sum("e.views").alias("_views"), F.sum("e.seconds").alias("_seconds"))
     )
 
 
+def _pieces_of(kind: str) -> Column:
+    return F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.col("piece")))).alias(kind)
+
+
+def channel_vocabulary(raw: DataFrame) -> DataFrame:
+    """Per non-null channel: sorted sets of tag and topic pieces; empty without any."""
+    return _channel_pieces(raw).groupBy("channel_id").agg(_pieces_of("tags"), _pieces_of("topics"))
+
+
 def channel_profiles(raw: DataFrame) -> DataFrame:
-    """Rollup and vocabulary of every catalog channel, one row per channel."""
-    return channel_rollup(raw).join(channel_vocabulary(raw), "channel_id")
+    """Rollup and vocabulary of every catalog channel, from one pass over the catalog."""
+    return _channel_pieces(raw).groupBy("channel_id").agg(
+        F.sum("_views").cast("bigint").alias("total_views"),
+        F.count(F.when(F.col("kind") == "video", F.col("piece"))).alias("catalog_videos"),
+        (F.sum("_seconds") / 3600.0).alias("total_hours"), _pieces_of("tags"), _pieces_of("topics"))
 
 
 def new_channels(raw: DataFrame, stored: DataFrame) -> DataFrame:

@@ -69,3 +69,10 @@ def test_channel_distinct_counts_are_two_level(spark):
     plan = _plan(ch.channel_rollup(raw))
     assert "hashpartitioning(channel_id#" in plan and "video_id#" in plan
     assert plan.count("HashAggregate") >= 4
+
+
+def test_channel_profiles_scan_the_catalog_once(spark):
+    """Sums, tags and topics of new channels come from one scan and one aggregation."""
+    plan = _plan(views.enrich_channels(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "video_catalog" in line]
+    assert len(scans) == 1
