@@ -18,7 +18,9 @@ from reelbase.operators import catalog as cat
 from reelbase.operators import channels as ch
 from reelbase.operators import expand as ex
 from reelbase.operators import report as rep
+from reelbase.operators import requests as req
 from reelbase.operators import responses as resp
+from reelbase.operators import upkeep
 from reelbase.operators.common import cut_lineage
 from reelbase.sources import tables as tb
 
@@ -318,3 +320,24 @@ def lookups_to_retry(spark: SparkSession, folder: str) -> DataFrame:
     """Video and channel ids that no landed lookup has answered yet."""
     return resp.lookups_to_retry(tb.read_table(spark, folder, "video_responses"),
                                  tb.read_table(spark, folder, "channel_responses"))
+
+
+def reuploaded_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos uploaded again under another id, with the one published first."""
+    return upkeep.reuploaded_videos(tb.load_raw_catalog(spark, folder))
+
+
+def unseeded_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """What the catalog holds of channels that no seed harvests as a whole."""
+    return req.unseeded_channels(
+        tb.load_raw_catalog(spark, folder), classify_urls(spark, folder),
+        tb.read_table(spark, folder, "handle_search"), tb.read_table(spark, folder, "channel_responses"))
+
+
+def plan_next_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request that the harvest of the seeds still has to send."""
+    landed = {name: tb.read_table(spark, folder, name) for name in (
+        "handle_search", "channel_search", "playlist_items", "video_responses", "channel_responses")}
+    return req.next_requests(
+        classify_urls(spark, folder), raw=tb.load_raw_catalog(spark, folder),
+        stored_channels=tb.load_stored_channels(spark, folder), **landed)
