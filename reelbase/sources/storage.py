@@ -1,7 +1,8 @@
 """File-system helpers and versioned tables.
 
 A versioned table is a folder of numbered version folders. ``v=00000001`` holds a whole
-table; ``v=00000002-added`` holds only the rows added to the version before it. Each
+table; ``v=00000002-added`` (with a label, if the append has one) holds only the rows
+added to the version before it. Each
 folder is written by one Spark job, whose committer writes ``_SUCCESS`` when the job
 commits; folders without it are ignored, so readers never see part of a write. Every
 older version stays readable. One writer at a time is assumed.
@@ -26,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it unless they exist."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job wrote itself earlier in the same run."""
     fs, hpath = _fs(spark, path)
@@ -81,7 +88,7 @@ class VersionedTable:
         """Names of all version folders by number, committed or not."""
         found = {}
         for name in list_children(self.spark, self.root):
-            number = name.removeprefix(VERSION_PREFIX).removesuffix(ADDED)
+            number = name.removeprefix(VERSION_PREFIX).partition("-")[0]
             if name.startswith(VERSION_PREFIX) and number.isdigit():
                 found[int(number)] = name
         return found
@@ -102,7 +109,7 @@ class VersionedTable:
         """Read a version (default: the newest); no version reads as empty."""
         parts = self._parts(version)
         rows = self._rows(parts)
-        if self.start is None or any(not name.endswith(ADDED) for name in parts.values()):
+        if self.start is None or any(ADDED not in name for name in parts.values()):
             return rows
         start = self.start.select(*self.schema.fieldNames())
         return start.unionByName(rows) if parts else start
@@ -116,7 +123,7 @@ class VersionedTable:
         parts: dict[int, str] = {}
         for number, name in self._committed().items():
             if version is None or number <= version:
-                parts = {**(parts if name.endswith(ADDED) else {}), number: name}
+                parts = {**(parts if ADDED in name else {}), number: name}
         return parts
 
     def _rows(self, parts: dict[int, str]) -> DataFrame:
@@ -136,6 +143,13 @@ class VersionedTable:
         """Write ``df`` as a whole new version and return its number."""
         return self._write(df, "")
 
-    def append(self, df: DataFrame) -> int:
-        """Write the newest version plus the rows of ``df`` as a new version: only they are written."""
-        return self._write(df, "" if self.latest() is None else ADDED)
+    def append(self, df: DataFrame, label: str = "") -> int:
+        """Write the newest version plus the rows of ``df`` as a new version: only they are written.
+
+        A ``label`` names the append: if one of that name has committed, nothing is written.
+        """
+        suffix = f"{ADDED}-{label}" if label else ADDED
+        for number, name in self._committed().items() if label else ():
+            if name.endswith(suffix):
+                return number
+        return self._write(df, suffix if label or self.latest() is not None else "")

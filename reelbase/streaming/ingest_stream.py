@@ -2,22 +2,22 @@
 
 Landed response files are read as a stream. Each micro-batch sets aside unusable
 rows (error status, unparsable body) in a quarantine folder, flattens the items of
-usable rows, drops ids already in the catalog and appends the rest, with their fetch
-time and request id, to an arrivals table. Both outputs are written to a folder
-named by the batch id with overwrite, so a batch replayed after a restart replaces
-its own output instead of adding to it; the checkpoint records which batches are
-done, so nothing is lost or repeated. The current catalog view keeps, per video id,
-the arrival with the latest fetch time (ties: larger request id), so late and
-re-landed rows settle to the same result whatever the arrival order.
-
-``run_ingest_stream`` also appends every new video to the catalog of a workspace, once, with
-the metadata it first arrived with. A replayed batch finds its videos among the rows that
-were added since the stream began and adds none again.
+usable rows and appends them, with their fetch time and request id, to an arrivals
+table. Both outputs are written to a folder named by the batch id with overwrite, so a
+batch replayed after a restart replaces its own output instead of adding to it; the
+checkpoint records which batches are done, so nothing is lost or repeated. The current
+view keeps, per video id, the arrival with the latest fetch time (ties: larger
+request id), so late and re-landed rows settle to the same result whatever the arrival order.
+
+A second stream follows the arrivals and appends every new video to the catalog, once. The
+ids that the catalog holds are in its state store: a batch looks up the ids that it brings
+and reads nothing else. Other jobs may write to the catalog between runs of the stream,
+not meanwhile; each run first learns what they added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +28,29 @@ from reelbase.plans.ingest import to_stored
 from reelbase.plans.workspace import Workspace
 from reelbase.schemas import VIDEO_COLUMNS, VIDEO_RESPONSE_SCHEMA
 from reelbase.sources import tables as tb
-from reelbase.sources.storage import list_children, path_exists, stream_source
+from reelbase.sources.storage import list_children, make_folder, path_exists, stream_source
 
 
-def start_ingest_stream(spark: SparkSession, source_dir: str, known_ids: DataFrame,
-                        out_dir: str, checkpoint_dir: str, glob: str = "*.parquet",
-                        available_now: bool = True, files_per_batch: int = 64,
-                        on_arrivals: Callable[[DataFrame], None] | None = None):
-    """Start the stream; returns the StreamingQuery.
+def arrivals_of(responses: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
+    """The latest item of each video among some responses, flattened, without known ones."""
+    items = video_items(responses).select(
+        "request_id", "fetched_at", F.col("item.id").alias("video_id"), "item")
+    if known_ids is not None:
+        items = items.join(known_ids, "video_id", "left_anti")
+    return latest_per_key(items, ["video_id"]).select(
+        "request_id", "fetched_at", *flatten_item(F.col("item")))
 
-    ``on_arrivals`` is called with the arrivals of each batch once they are written. It is
-    called again if the batch is replayed.
-    """
+
+def _started(writer, available_now: bool):
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="30 seconds")
+    return writer.start()
+
+
+def start_ingest_stream(spark: SparkSession, source_dir: str, known_ids: DataFrame | None,
+                        out_dir: str, checkpoint_dir: str, glob: str = "*.parquet",
+                        available_now: bool = True, files_per_batch: int = 64):
+    """Start the stream that writes arrivals; returns the StreamingQuery."""
     responses = (
         spark.readStream.schema(VIDEO_RESPONSE_SCHEMA)
         .option("pathGlobFilter", glob)
@@ -51,24 +62,10 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, known_ids: DataFra
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.where(~is_usable(batch)).dropDuplicates(["request_id"])
          .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
-        items = video_items(batch).select(
-            "request_id", "fetched_at", F.col("item.id").alias("video_id"), "item"
-        ).join(known_ids, "video_id", "left_anti")
-        fresh = latest_per_key(items, ["video_id"]).select(
-            "request_id", "fetched_at", *flatten_item(F.col("item"))
-        )
-        arrivals = f"{out}/arrivals/batch={batch_id}"
-        fresh.write.mode("overwrite").parquet(arrivals)
-        if on_arrivals:
-            on_arrivals(spark.read.schema(fresh.schema).parquet(arrivals))
-
-    writer = responses.writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint_dir
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds"
-    )
-    return writer.start()
+        arrivals_of(batch, known_ids).write.mode("overwrite").parquet(f"{out}/arrivals/batch={batch_id}")
+
+    return _started(responses.writeStream.foreachBatch(write_batch).option(
+        "checkpointLocation", checkpoint_dir), available_now)
 
 
 def arrived_videos(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -77,42 +74,84 @@ def arrived_videos(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(arrivals, ["video_id"]).select(*VIDEO_COLUMNS)
 
 
-def known_at_start(spark: SparkSession, workspace: Workspace, root: str) -> tuple[int, DataFrame]:
-    """The catalog version that the stream under ``root`` began with, and its video ids.
+def _learnt_versions(spark: SparkSession, root: str) -> list[int]:
+    """Catalog versions whose video ids the stream under ``root`` has been given."""
+    return sorted(int(name) for name in list_children(spark, f"{root}/known")
+                  if path_exists(spark, f"{root}/known/{name}/_SUCCESS"))
 
-    Written once as a narrow table, so neither batches nor restarts scan the catalog for ids.
+
+def learn_catalog(spark: SparkSession, workspace: Workspace, root: str) -> DataFrame | None:
+    """Write the ids added to the catalog since the last call as a narrow table; None if none.
+
+    The files are part of the append stream's source.
     """
-    for name in list_children(spark, f"{root}/known"):
-        if path_exists(spark, f"{root}/known/{name}/_SUCCESS"):
-            return int(name), spark.read.parquet(f"{root}/known/{name}")
-    version = workspace.catalog.latest() or 0
-    path = f"{root}/known/{version}"
-    tb.known_video_ids(workspace.catalog.read()).write.mode("overwrite").parquet(path)
-    return version, spark.read.parquet(path)
+    learnt, latest = _learnt_versions(spark, root), workspace.catalog.latest() or 0
+    if latest in learnt:
+        return None
+    added = workspace.catalog.read_since(learnt[-1]) if learnt else workspace.catalog.read()
+    path = f"{root}/known/{latest}"
+    tb.known_video_ids(added).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def run_ingest_stream(spark: SparkSession, landed: str, workspace: Workspace, root: str) -> DataFrame:
-    """Stream the landed video responses to their end; append new videos to the catalog.
+def start_append_stream(spark: SparkSession, workspace: Workspace, root: str,
+                        just_learnt: DataFrame | None = None, available_now: bool = True):
+    """Start the stream that appends arrivals of new videos to the catalog.
 
-    ``root`` keeps the state of the stream; a later call with the same folder goes on from
-    there. Returns the current view of all arrived videos.
+    Its state store keeps every video id once. ``just_learnt`` holds ids that may reach it in
+    the same batch as an arrival of theirs.
     """
-    version, known = known_at_start(spark, workspace, root)
-    last = workspace.catalog.read(version).agg(F.max("ingest_seq")).first()[0]
-
-    def append(arrivals: DataFrame) -> None:
-        added = workspace.catalog.read_since(version)
-        newest = added.agg(F.max("ingest_seq")).first()[0]
-        start = max((seq for seq in (last, newest) if seq is not None), default=-1) + 1
-        new = cut_lineage(arrivals.join(added.select("video_id"), "video_id", "left_anti"))
+    schema = arrivals_of(spark.createDataFrame([], VIDEO_RESPONSE_SCHEMA)).schema
+    make_folder(spark, f"{root}/out/arrivals")
+
+    def files(path: str, schema) -> DataFrame:
+        # A replayed batch of arrivals replaces its files; the new ones are read instead.
+        return spark.readStream.schema(schema).option("recursiveFileLookup", "true").option(
+            "ignoreMissingFiles", "true").parquet(path)
+
+    arrivals = files(f"{root}/out/arrivals", schema)
+    known = files(f"{root}/known", "video_id string").select(
+        "video_id", F.lit(None).cast(schema).alias("arrival"))
+    first = known.union(arrivals.select("video_id", F.struct(*schema.names).alias("arrival"))) \
+        .dropDuplicates(["video_id"])
+    stream = f"{zlib.crc32(root.encode()):08x}"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where("arrival is not null").select("arrival.*")
+        if just_learnt is not None:
+            new = new.join(just_learnt, "video_id", "left_anti")
+        new = cut_lineage(new)
         if not new.isEmpty():
+            # A replayed batch finds its own append by its label.
             workspace.catalog.append(to_stored(dense_index(new, "video_id").withColumn(
-                "ingest_seq", F.lit(start) + F.col("idx"))))
+                "ingest_seq", F.lit(next_seq(workspace)) + F.col("idx"))), f"{stream}.{batch_id}")
+
+    return _started(first.writeStream.foreachBatch(append).option(
+        "checkpointLocation", f"{root}/append-checkpoint"), available_now)
+
 
+def next_seq(workspace: Workspace) -> int:
+    """The ingest_seq after the catalog's last one, which its newest rows hold."""
+    versions = workspace.catalog.versions()
+    newest = workspace.catalog.read_since(versions[-2]) if len(versions) > 1 else workspace.catalog.read()
+    last = newest.agg(F.max("ingest_seq")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def run_ingest_stream(spark: SparkSession, landed: str, workspace: Workspace, root: str) -> DataFrame:
+    """Stream the landed video responses to their end; append new videos to the catalog.
+
+    ``root`` keeps the state of both streams; a later call with the same folder goes on from
+    there. Returns the current view of all videos that the catalog lacked when they began.
+    """
+    just_learnt = learn_catalog(spark, workspace, root)
+    if just_learnt is not None:
+        start_append_stream(spark, workspace, root, just_learnt).awaitTermination()
     source, glob = stream_source(spark, landed, "video_responses")
-    start_ingest_stream(spark, source, known, f"{root}/out", f"{root}/checkpoint", glob=glob,
-                        on_arrivals=append).awaitTermination()
-    return arrived_videos(spark, f"{root}/out")
+    start_ingest_stream(spark, source, None, f"{root}/out", f"{root}/checkpoint", glob=glob).awaitTermination()
+    start_append_stream(spark, workspace, root).awaitTermination()
+    before = spark.read.parquet(f"{root}/known/{_learnt_versions(spark, root)[0]}")
+    return arrived_videos(spark, f"{root}/out").join(before, "video_id", "left_anti").select(*VIDEO_COLUMNS)
 
 
 def ingest_videos_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,31 @@ def test_stream_appends_to_the_catalog_once(spark):
     assert ws.catalog.read_since(0).select("ingest_seq").distinct().count() == count - before
 
 
+def test_stream_survives_a_stop_after_its_append(spark):
+    """The last batch is run again if its commit was lost, and finds what it appended."""
+    folder = data_dir("sf0.001")
+    ws = Workspace.scratch(spark, folder, "t-stream")
+    root = f"{ws.root}/stream"
+    run_ingest_stream(spark, folder, ws, root)
+    versions, count = ws.catalog.versions(), ws.catalog.read().count()
+    commits = os.path.join(root, "append-checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    run_ingest_stream(spark, folder, ws, root)
+    assert ws.catalog.versions() == versions and ws.catalog.read().count() == count
+    # What other jobs add between two runs is known to the next one.
+    video = [("later", *[None] * 6, 0, None, None, 0, None, 10 ** 9)]
+    ws.catalog.append(spark.createDataFrame(video, TABLE_SCHEMAS["video_catalog"]))
+    landed = scratch_path(spark, "t-later")
+    answers(spark, [(10 ** 6, at(1), "later,newer", 200, [item("later", 1), item("newer", 2)])]).write.parquet(
+        f"{landed}/video_responses.parquet")
+    both = f"{ws.root}/stream-2"
+    run_ingest_stream(spark, landed, ws, both)
+    added = ws.catalog.read_since(versions[-1] + 1).select("video_id", "ingest_seq").collect()
+    assert [tuple(r) for r in added] == [("newer", 10 ** 9 + 1)]
+
+
 def test_view_growth(spark):
     rows = answers(spark, [
         (1, at(1), "a,b", 200, [item("a", 100), item("b", 5)]),
