@@ -13,13 +13,13 @@ scores go to the language that sorts first; other columns pass through.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +47,8 @@ SCRIPTS = [
 SCRIPT_STARTS = np.array([s for s, _ in SCRIPTS])
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 SCRIPT_NUMBERS = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
-NON_LETTERS = re.compile(r"[\W\d_]+")
+# Vowel signs and other marks belong to the letter before them.
+WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 
 
 def trigram_places(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +130,7 @@ class LanguageModel:
 
     def identify(self, texts: list[str | None]) -> tuple[list, list, list, list]:
         """For each text: language, score, and the languages and last words of its spans."""
-        words = [NON_LETTERS.sub(" ", t.lower()).split() if t else [] for t in texts]
+        words = [WORDS.findall(t.lower()) if t else [] for t in texts]
         n = len(texts)
         named, scores, spans, ends = [UNKNOWN] * n, [0.0] * n, [[] for _ in texts], [[] for _ in texts]
         full = [i for i in range(n) if words[i]]
@@ -178,7 +179,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
             for part in slices(batch, "text"):
                 for text, lang in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     words.setdefault(lang, Counter()).update(
-                        NON_LETTERS.sub(" ", text.lower()).split())
+                        WORDS.findall(text.lower()))
                 if sum(map(len, words.values())) > MEMO_WORDS:
                     settle()
         settle()

@@ -21,15 +21,19 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import ipaddress
 import re
+import secrets
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reelbase.llm.batches import with_columns
 
+# Who knows the key can turn pseudonyms back. Spark hides settings of this name in its logs.
+KEY_SETTING = "spark.reelbase.pseudonyms.secret"
 ROUNDS = 8
 FIRST_DAY = datetime.date(1900, 1, 1)
 DAYS = (datetime.date(2100, 1, 1) - FIRST_DAY).days
@@ -50,6 +54,10 @@ EXACT_PHONE = re.compile(r"\+\d{9,15}(?!\d)|" + "|".join(
     rf"\+(?:{codes})(?=\D)(?:[ .-]?\(0\))?(?:[ .()-]{{0,2}}\d){{{n}}}(?!\d)"
     for n, codes in PHONE_DIGITS.items()))
 
+# The country code of a number written without blanks, where its length tells it.
+WHOLE_PHONE = re.compile("|".join(
+    rf"\+(?:{codes})(?=\d{{{n}}}(?!\d))" for n, codes in PHONE_DIGITS.items()))
+
 
 def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
     """A keyed permutation of 0..size-1: a Feistel network, repeated while out of range."""
@@ -125,6 +133,17 @@ def network_address(text: str, key: bytes, back: bool) -> str | None:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+def long_network_address(text: str, key: bytes, back: bool) -> str | None:
+    """All 128 bits are permuted, written as short or as long as the address was."""
+    try:
+        old = ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    new = ipaddress.IPv6Address(permute(int(old), 1 << 128, key, back))
+    new_text = new.exploded if len(text) == 39 else new.compressed
+    return new_text.upper() if text != text.lower() else new_text
+
+
 def mail_address(text: str, key: bytes, back: bool) -> str:
     """The name before the @ is permuted; the host stays."""
     name, host = text.rsplit("@", 1)
@@ -152,7 +171,7 @@ def phone(text: str, key: bytes, back: bool) -> str | None:
     """The country code stays; all other digits are permuted."""
     if not 9 <= len(re.findall(r"\d", text)) <= 15:
         return None
-    code = re.match(r"\+\d{1,3}(?=\D)", text)
+    code = re.match(r"\+\d{1,3}(?=\D)", text) or WHOLE_PHONE.match(text)
     at = code.end() if code else 0
     return text[:at] + permute_characters(text[at:], key, back)
 
@@ -175,9 +194,11 @@ def access_token(text: str, key: bytes, back: bool) -> str:
 
 # Kinds of personal data: name, form, and the change within the format (None: not valid).
 KINDS: list[tuple[str, str, Callable[[str, bytes, bool], str | None]]] = [
-    ("mail", r"[\w.%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mail_address),
+    ("mail", r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mail_address),
     ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", iban),
-    ("token", r"\b(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})\b", access_token),
+    ("token", r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,})\b", access_token),
+    ("key", r"(?<![A-Za-z0-9])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{16,}(?![A-Za-z0-9])", permute_characters),
+    ("address6", r"(?<![\w:.])(?=[0-9A-Fa-f]*:[0-9A-Fa-f]*:)[0-9A-Fa-f:]{3,39}(?![\w:.])", long_network_address),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", network_address),
     ("day_ymd", r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])", date("ymd")),
     ("day_dmy", r"(?<![\d.])\d\d\.\d\d\.\d{4}(?!\.?\d)", date("dmy")),
@@ -221,7 +242,8 @@ def value_at(text: str, start: int, key: bytes, back: bool) -> tuple[int, str] |
             elif kind == "phone":
                 ends = phone_ends(text, start, match.end(), key, back)
             for end in ends:
-                new = change(text[start:end], key + kind.encode(), back)
+                # Dates share a key, so that one day has one pseudonym in every notation.
+                new = change(text[start:end], key + kind.partition("_")[0].encode(), back)
                 if new is not None:
                     return end, new
     return None
@@ -242,6 +264,13 @@ def pseudonymise(text: str | None, key: bytes, back: bool = False) -> str | None
     return "".join([*out, text[done:]])
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key in the session's setting ``KEY_SETTING``; unset, a random one for this session."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
 def pseudonymised(docs: DataFrame, key: str, text_col: str = "text",
                   back: bool = False) -> DataFrame:
     """``docs`` with the personal data of a text column replaced; columns keep their order."""

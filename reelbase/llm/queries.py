@@ -32,7 +32,7 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
     docs = documents(spark, folder).select("doc_id", "text")
-    return pseudonyms.pseudonymised(docs, key="documents")
+    return pseudonyms.pseudonymised(docs, pseudonyms.secret_key(spark))
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -342,10 +342,14 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         .unionByName(groups.where(alone).select(
             F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))).distinct()
     )
-    same_row = Window.partitionBy(id_col, "_text_hash").orderBy(F.lit(0))
+    same_row = Window.partitionBy("_doc_id", "_text_hash").orderBy(F.lit(0))
+    # Columns go by number meanwhile, so that none can clash with the added ones.
+    numbered = {name: f"_column{i}" for i, name in enumerate(docs.columns)}
     return (
-        docs.withColumn("_text_hash", F.xxhash64(text_col))
-        .join(leaders, F.col(id_col).eqNullSafe(F.col("_id"))
+        docs.select(F.col(id_col).alias("_doc_id"), F.xxhash64(text_col).alias("_text_hash"),
+                    *[F.col(name).alias(number) for name, number in numbered.items()])
+        .join(leaders, F.col("_doc_id").eqNullSafe(F.col("_id"))
               & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-        .withColumn("_copy", F.row_number().over(same_row)).where("_copy = 1").select(*docs.columns)
+        .withColumn("_copy", F.row_number().over(same_row)).where("_copy = 1")
+        .select(*[F.col(number).alias(name) for name, number in numbered.items()])
     )

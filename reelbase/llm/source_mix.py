@@ -14,7 +14,7 @@ other columns pass through.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbase.operators.common import cut_lineage
@@ -47,10 +47,14 @@ def targets(sizes: list[tuple[str | None, int]], weights: tuple[float, ...], sha
     return out
 
 
+def word_count(text_col: str) -> Column:
+    return F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def measured(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``docs`` with ``size``, its number of words, and ``_hash``, its place in the shuffle."""
     return docs.withColumns({
-        "size": F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long"),
+        "size": word_count(text_col),
         "_hash": F.xxhash64(id_col, text_col),
     })
 
@@ -157,17 +161,29 @@ def taken_words(laid: DataFrame, wanted: list[float]) -> DataFrame:
     )
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """Whole documents in the order of the schedule, as often as their first word is taken.
+def mixed_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source",
+                    id_col: str = "doc_id", **options) -> DataFrame:
+    """Whole documents, as often as their first word is taken; returns the columns of ``docs``.
 
-    Returns the columns of ``docs``.
+    Only ids, sources and sizes are laid out. Texts are shuffled once, to join them with their
+    slots. Each partition is a random part of the documents in the order of the schedule, so
+    every stretch of an output file holds the sources in nearly their target shares.
     """
-    laid, wanted = lay_out(measured(docs), **options)
+    # Ids may be missing or repeated. Rows that are equal in all columns stand for each other.
+    key = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
+    row = F.xxhash64(*docs.columns)
+    sized = cut_lineage(docs.select(
+        key.alias("doc_id"), row.alias("_hash"), F.col(source_col).alias("source"),
+        word_count(text_col).alias("size")))
+    laid, wanted = lay_out(sized.withColumn("_key", F.col("_hash")), **options)
     passes = laid.withColumn(
         "_from", F.explode(F.array("_first", F.col("_first") + F.col("source_size"))))
     begun = passes.where((F.col("size") > 0) & (F.col("_from") < F.round("target"))).withColumn(
         "_block", F.floor(F.col("_from") / BLOCK_WORDS))
-    slots = schedule(docs.sparkSession, wanted)
-    ordered = begun.join(slots, ["_source", "_block"]).select(*docs.columns, "slot", "_from")
-    return ordered.repartitionByRange("slot", "_from").sortWithinPartitions("slot", "_from").select(
-        *docs.columns)
+    taken = begun.join(schedule(docs.sparkSession, wanted), ["_source", "_block"]).select(
+        "doc_id", "_key", "slot", "_from")
+    texts = docs.select(key.alias("doc_id"), row.alias("_key"), F.struct(*docs.columns).alias("_row"))
+    return (
+        texts.dropDuplicates(["doc_id", "_key"]).join(taken, ["doc_id", "_key"])
+        .sortWithinPartitions("slot", "_from").select("_row.*")
+    )
