@@ -15,8 +15,12 @@ from reelbase.operators.common import cut_lineage
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter, which are in no language."""
-    identified = language_id.identify(docs, language_id.fit(docs))
-    return identified.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    # Columns go by number meanwhile, so that none can clash with the added ones.
+    numbered = {name: f"column{i}" for i, name in enumerate(docs.columns)}
+    plain = docs.select(*[F.col(name).alias(number) for name, number in numbered.items()])
+    identified = language_id.identify(plain, language_id.fit(docs), numbered["text"])
+    return identified.where(F.col("lang_pred") != language_id.UNKNOWN).select(
+        *[F.col(number).alias(name) for name, number in numbered.items()])
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +30,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same format."""
-    return pseudonyms.pseudonymised(docs, key="corpus")
+    return pseudonyms.pseudonymised(docs, pseudonyms.secret_key(spark))
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
