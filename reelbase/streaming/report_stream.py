@@ -49,12 +49,16 @@ def start_report_stream(spark: SparkSession, source_dir: str, out_dir: str,
     return writer.start()
 
 
-def current_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest complete per-language table, with means and labels."""
+def newest_batch(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The complete table that the last committed batch wrote."""
     batches = sorted(n for n in list_children(spark, out_dir) if n.startswith("batch=")
                      and path_exists(spark, f"{out_dir.rstrip('/')}/{n}/_SUCCESS"))
-    latest = spark.read.parquet(f"{out_dir.rstrip('/')}/{batches[-1]}")
-    return _finish(latest, ["audio_language"]).orderBy("audio_language")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{batches[-1]}")
+
+
+def current_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete per-language table, with means and labels."""
+    return _finish(newest_batch(spark, out_dir), ["audio_language"]).orderBy("audio_language")
 
 
 def catalog_report_stream(spark: SparkSession, folder: str) -> DataFrame:
