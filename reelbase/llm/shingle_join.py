@@ -7,9 +7,16 @@ n-grams and on the distribution of the rest of the set before their texts are fe
 each pair is verified once.
 
 Groups of near copies would make all their pairs candidates. The join therefore runs in two
-steps: first every document meets its neighbour in the sorted list of each shared n-gram,
-which connects a group with one pair per document; then all remaining candidates between
-different groups are joined, so no link between two groups is lost. Equal sets are one node.
+steps. First every document meets its neighbour in the sorted list of each shared n-gram, and
+then the document of that list with the fewest rarer n-grams: copies of one text with edits of
+their own resemble each other less than they resemble the least edited one. This connects a
+group with a few pairs per document. Then all remaining candidates between different groups are
+joined, so no link between two groups is lost. Equal sets are one node.
+
+Two filters hold inside that join. Nothing before the first n-gram in common is shared, so a
+similar pair always meets at a place with enough n-grams after it on both sides. And each
+document carries the parities of its n-gram counts in 256 classes: every class whose parity
+differs holds an n-gram that only one of the two has.
 
 N-grams are 64-bit hashes. Their frequencies are counted over all documents in a table of
 65,536 counters, which tells common n-grams from rare ones.
@@ -28,7 +35,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbase.llm.batches import slices
@@ -38,10 +45,12 @@ from reelbase.operators.common import cut_lineage
 COUNTERS = 1 << 16
 # Classes of n-grams whose counts bound how much two sets can share.
 CLASSES = 64
-# Neighbours by chance that a document meets in each round of the first step. They only spare
-# the second step work, which compares whatever is left.
-CHANCE_PAIRS = 4
-CHANCE_ROUNDS = 2
+# Classes of n-grams whose parities bound how much two sets differ, 64 to a column.
+PARITIES = 256
+ODD = [f"odd{i}" for i in range(PARITIES // 64)]
+# Least edited documents that a document meets in the first step. They only spare the second
+# step work, which compares whatever is left.
+CENTRES = 2
 LOWER = np.arange(256, dtype=np.uint64)
 LOWER[65:91] += 32
 SPACE = np.zeros(256, bool)
@@ -130,11 +139,11 @@ def rarity(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def set_rows(rank: np.ndarray, words: int, percent: int) -> Callable:
-    """Documents to set size, node, rarest n-grams and counts by class."""
+    """Documents to set size, node, rarest n-grams, counts by class and parities."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, nodes, prefixes, classes = [], [], [], []
+                sizes, nodes, prefixes, classes, odd = [], [], [], [], []
                 for own in shingle_sets(part.column(2).to_pylist(), words):
                     n = len(own)
                     # The counter's rank leads, the other bits follow: sorted is rarest first.
@@ -144,11 +153,14 @@ def set_rows(rank: np.ndarray, words: int, percent: int) -> Callable:
                     nodes.append(node_of(own) if n else None)
                     prefixes.append(ordered[:n - -(-n * percent // 100) + 1 if n else 0].view(np.int64))
                     classes.append(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=CLASSES))
+                    of_class = (own >> np.uint64(40)) % np.uint64(PARITIES)
+                    odd.append(np.packbits(np.bincount(of_class.astype(np.int64), minlength=PARITIES) & 1))
+                parities = np.concatenate(odd).view(np.int64).reshape(-1, len(ODD))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(sizes, pa.int64()),
                      pa.array(nodes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
-                     pa.array(classes, pa.list_(pa.int64()))],
-                    names=["doc_id", "text_hash", "n", "node", "prefix", "classes"])
+                     pa.array(classes, pa.list_(pa.int64())), *(pa.array(column) for column in parities.T)],
+                    names=["doc_id", "text_hash", "n", "node", "prefix", "classes", *ODD])
     return run
 
 
@@ -216,7 +228,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         yield from set_rows(rank.value, words, percent)(batches)
 
     sets = cut_lineage(texts.mapInArrow(
-        to_sets, "doc_id long, text_hash long, n long, node long, prefix array<long>, classes array<long>"
+        to_sets, "doc_id long, text_hash long, n long, node long, prefix array<long>, classes array<long>, "
+        + ", ".join(f"{name} long" for name in ODD)
     ).withColumn("row", F.monotonically_increasing_id()))
     # One row stands for all documents with an equal set, if possible one with an id.
     chosen = cut_lineage(sets.where("n > 0").groupBy("node").agg(
@@ -227,12 +240,6 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         .select("node", "n", F.posexplode("prefix").alias("place", "token"))
         .select("token", "node", "n", F.col("place").cast("long").alias("place"))
     )
-    def beside(rows: DataFrame, *order: str | Column) -> DataFrame:
-        """Each posting with the node before it in the sorted list of its n-gram."""
-        return (rows.select("token", "node", "n", "place").repartitionByRange("token", *order)
-                .sortWithinPartitions("token", *order).mapInArrow(
-                    neighbours, "token long, node long, n long, place long, before long"))
-
     kinds = sets.select("row", "n", "classes").join(chosen.select("row", "node"), "row").drop("row")
     enough = lambda most: most * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
 
@@ -255,7 +262,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         )
 
-    shared = cut_lineage(beside(postings, "n", "node"))
+    # Each posting with the node before it in the sorted list of its n-gram.
+    order = ["token", "n", "node"]
+    shared = cut_lineage(postings.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        neighbours, "token long, node long, n long, place long, before long"))
 
     def undecided(tried: DataFrame) -> DataFrame:
         """Postings of the n-grams that documents of different groups share."""
@@ -284,34 +294,33 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
             return cut_lineage(both.mapInArrow(similar(percent, words), "a long, b long, linked boolean"))
 
     # First step: each node meets the neighbour with which it shares most n-grams, then, in
-    # lists that still hold several groups, a few others by chance.
+    # lists that still hold several groups, the nodes with the fewest rarer n-grams.
     tried = verified(pairs_of(shared, 1))
-    for turn in range(CHANCE_ROUNDS):
-        by_chance = beside(undecided(tried), F.xxhash64("token", "node", F.lit(turn)))
-        tried = tried.unionByName(verified(cut_lineage(
-            pairs_of(by_chance, CHANCE_PAIRS).join(tried, ["a", "b"], "left_anti"))))
+    mixed = undecided(tried)
+    centres = mixed.groupBy("token").agg(F.min(F.struct("place", "node")).alias("first")).select(
+        "token", F.col("first.node").alias("before"))
+    tried = tried.unionByName(verified(cut_lineage(
+        pairs_of(mixed.join(centres, "token"), CENTRES).join(tried, ["a", "b"], "left_anti"))))
 
     # Second step: all candidates that the first step left in different groups. Two documents that
     # share a run of n-grams meet at its first one only: there the n-grams before differ.
+    parities = sets.select("row", *ODD).join(chosen.select("row", "node"), "row").drop("row")
     open_ = undecided(tried).withColumn(
-        "previous", F.lag("token").over(Window.partitionBy("node").orderBy("place")))
+        "previous", F.lag("token").over(Window.partitionBy("node").orderBy("place"))).join(parities, "node")
     left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{side}") for c in
-                                           ("node", "n", "place", "component", "previous"))) for side in "ab")
+                                           ("node", "n", "place", "component", "previous", *ODD))) for side in "ab")
     run_start = F.coalesce(F.col("previous_a") != F.col("previous_b"), F.lit(True))
     shorter = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("node_a") < F.col("node_b")))
-    # What lies before an n-gram in both documents, and from it on, bounds what they share.
-    around = (F.least("place_a", "place_b")
-              + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")))
-    # Nothing before the first n-gram in common is shared.
-    most = F.least(F.col("n_a") - F.min("place_a"), F.col("n_b") - F.min("place_b"))
+    # A similar pair passes at its first n-gram in common, before which nothing is shared.
+    after = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in ODD), F.lit(0))
     candidates = (
         left.join(right, "token")
         .where(shorter & run_start & (F.col("component_a") != F.col("component_b"))
-               & (F.col("n_a") * 100 >= F.col("n_b") * percent) & enough(around))
-        .groupBy("node_a", "node_b", "n_a", "n_b")
-        .agg(most.alias("most")).where(enough(F.col("most")))
+               & (F.col("n_a") * 100 >= F.col("n_b") * percent) & enough(after)
+               & enough((F.col("n_a") + F.col("n_b") - apart) / 2))
         .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-        .join(tried, ["a", "b"], "left_anti")
+        .distinct().join(tried, ["a", "b"], "left_anti")
     )
     later = verified(cut_lineage(possible(candidates)))
     links = tried.unionByName(later).where("linked").select("a", "b")
