@@ -199,15 +199,19 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(41), 0), 80: 80, 90: 80}
 
 
-def test_similar_documents_equal_brute_force(spark):
+@pytest.mark.parametrize("groups, copies, length, edits", [
+    (6, 7, 60, 3),
+    (2, 60, 150, 9),  # most copies resemble the least edited ones only, some none
+])
+def test_similar_documents_equal_brute_force(spark, groups, copies, length, edits):
     rng = random.Random(2)
     texts = list(ODD)
-    for _ in range(6):  # groups of near copies, each with its own edits
-        base = words(rng, 60, 5000).split()
-        for _ in range(7):
+    for _ in range(groups):  # near copies, each with its own edits
+        base = words(rng, length, 5000).split()
+        for _ in range(copies):
             copy = list(base)
-            for _ in range(rng.randrange(3)):
-                copy[rng.randrange(60)] = "edit%d" % rng.randrange(10 ** 6)
+            for _ in range(rng.randrange(edits)):
+                copy[rng.randrange(length)] = "edit%d" % rng.randrange(10 ** 6)
             texts.append(" ".join(copy))
     texts += texts[-3:]
 
