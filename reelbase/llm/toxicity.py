@@ -6,7 +6,9 @@ regression learns the weights of those scaled features. The n-grams whose ratio
 from chance, measured in standard errors, take part; the others have weight zero.
 
 The model is fitted on a bounded sample of labelled rows, half of each class, and its
-intercept is moved to the share of toxic rows among all labels. Scoring reads whole texts.
+intercept is moved to the share of toxic rows among all labels. Tasks count the n-grams of the
+sample, so what reaches the driver is one bit per text and chosen n-gram, however long the texts
+are. Scoring reads whole texts.
 
 Defined results: null and empty texts get the score of a text without n-grams; labels that
 are null are ignored; with labels of one class only, or none, every score is the share of
@@ -15,6 +17,7 @@ toxic rows (0.5 if there is no label); other columns pass through.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelbase.llm.batches import with_columns
+from reelbase.llm.batches import slices, with_columns
+from reelbase.operators.common import cut_lineage
 
 ORDERS = (4, 5, 6)
 TABLE_BITS = 20
@@ -71,39 +75,72 @@ class ToxicityModel:
         return sigmoid(self.intercept + np.bincount(rows, self.weights[places], len(texts)))
 
 
-def fit_texts(texts: list[str | None], toxic: np.ndarray, share: float) -> ToxicityModel:
-    """Fit on labelled texts; ``share`` is the part of toxic rows where scores are used."""
+def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each table place, in how many toxic and clean texts of a partition it occurs."""
+    counts = np.zeros((2, 1 << TABLE_BITS), np.int64)
+    for batch in batches:
+        for part in slices(batch, "text"):
+            toxic = part.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            rows, places = grams(part.column(0).to_pylist())
+            counts[0] += np.bincount(places[toxic[rows]], minlength=1 << TABLE_BITS)
+            counts[1] += np.bincount(places[~toxic[rows]], minlength=1 << TABLE_BITS)
+    at = np.flatnonzero(counts.any(0))
+    yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(c[at]) for c in counts)],
+                                     names=["place", "in_toxic", "in_clean"])
+
+
+def telling_grams(sample: DataFrame, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """Table places whose log-count ratio is furthest from chance, and these ratios."""
+    counts = sample.mapInArrow(count_grams, "place long, in_toxic long, in_clean long").groupBy(
+        "place").agg(F.sum("in_toxic").alias("t"), F.sum("in_clean").alias("c"))
+    p, q = (F.col("t") + 1) / (n_toxic + 2), (F.col("c") + 1) / (n_clean + 2)
+    ratio = F.log(p / q)
+    error = F.sqrt((1 - p) / (F.col("t") + 1) + (1 - q) / (F.col("c") + 1))
+    rows = counts.select("place", ratio.alias("ratio"), F.abs(ratio / error).alias("strength")).orderBy(
+        F.desc("strength"), "place").limit(FEATURES).collect()
+    return np.array([r["place"] for r in rows], np.int64), np.array([r["ratio"] for r in rows])
+
+
+def fit_sample(sample: DataFrame, share: float) -> ToxicityModel:
+    """Fit on rows (text, toxic); ``share`` is the part of toxic rows where scores are used."""
     weights = np.zeros(1 << TABLE_BITS)
     prior = float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
-    n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
     if not n_toxic or not n_clean:
         return ToxicityModel(weights, prior)
-    with_toxic, with_clean = np.zeros(len(weights)), np.zeros(len(weights))
-    parts = [slice(at, at + 200) for at in range(0, len(texts), 200)]
-    for part in parts:
-        rows, places = grams(texts[part])
-        with_toxic += np.bincount(places, toxic[part][rows], len(weights))
-        with_clean += np.bincount(places, ~toxic[part][rows], len(weights))
-    p, q = (with_toxic + 1) / (n_toxic + 2), (with_clean + 1) / (n_clean + 2)
-    ratio = np.log(p / q)
-    error = np.sqrt((1 - p) / (with_toxic + 1) + (1 - q) / (with_clean + 1))
-    chosen = np.argsort(-np.abs(ratio / error), kind="stable")[:FEATURES]
-    column = np.full(len(weights), -1)
-    column[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(texts), len(chosen)), np.float32)
-    for part in parts:
-        rows, places = grams(texts[part], column >= 0)
-        x[rows + part.start, column[places]] = ratio[places]
-    beta, bias, target = np.zeros(len(chosen), np.float32), 0.0, toxic.astype(np.float32)
+    chosen, ratio = telling_grams(sample, n_toxic, n_clean)
+    if not len(chosen):
+        return ToxicityModel(weights, prior)
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column = np.full(1 << TABLE_BITS, -1)
+        column[chosen] = np.arange(len(chosen))
+        for batch in batches:
+            for part in slices(batch, "text"):
+                rows, places = grams(part.column(0).to_pylist(), column >= 0)
+                present = np.zeros((part.num_rows, len(chosen)), bool)
+                present[rows, column[places]] = True
+                bits = [row.tobytes() for row in np.packbits(present, axis=1)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(1), pa.array(bits, pa.binary())], names=["toxic", "present"])
+
+    # At most SAMPLE_ROWS rows of FEATURES bits; sorted, so that reruns add up in equal order.
+    rows = sorted((r["toxic"], bytes(r["present"]))
+                  for r in sample.mapInArrow(features, "toxic boolean, present binary").collect())
+    bits = np.frombuffer(b"".join(b for _, b in rows), np.uint8).reshape(len(rows), -1)
+    x = np.unpackbits(bits, axis=1, count=len(chosen)) * ratio.astype(np.float32)
+    target = np.array([toxic for toxic, _ in rows], np.float32)
+    beta, bias = np.zeros(len(chosen), np.float32), 0.0
     # Gradient steps with momentum; the step is bounded by the largest row.
     rate = 4 / (1 + float(np.quantile((x * x).sum(1), 0.99)))
     velocity, push = np.zeros_like(beta), 0.0
     for _ in range(STEPS):
-        miss = (sigmoid(x @ beta + bias) - target) / len(texts)
+        miss = (sigmoid(x @ beta + bias) - target) / len(target)
         velocity = 0.9 * velocity - rate * (x.T @ miss + RIDGE * beta)
         push = 0.9 * push - rate * float(miss.sum())
         beta, bias = beta + velocity, bias + push
-    weights[chosen] = beta * ratio[chosen]
+    weights[chosen] = beta * ratio
     return ToxicityModel(weights, bias + prior - float(np.log(n_toxic / n_clean)))
 
 
@@ -116,11 +153,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     order = F.xxhash64("_id")
     sample = known.where("_toxic").orderBy(order).limit(SAMPLE_ROWS // 2).unionByName(
         known.where("NOT _toxic").orderBy(order).limit(SAMPLE_ROWS // 2))
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
-        F.broadcast(sample), "_id").dropDuplicates(["_id"]).select("_text", "_toxic").collect()
+    texts = cut_lineage(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(
+        F.broadcast(sample), "_id").dropDuplicates(["_id"]).select("text", F.col("_toxic").alias("toxic")))
     total = sum(counts.values())
-    return fit_texts([r[0] for r in rows], np.array([r[1] for r in rows], bool),
-                     counts.get(True, 0) / total if total else 0.5)
+    return fit_sample(texts, counts.get(True, 0) / total if total else 0.5)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
