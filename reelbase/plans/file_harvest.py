@@ -23,7 +23,8 @@ def run_file_harvest(spark: SparkSession, landed: str, links: str, catalog: str,
     ``landed`` holds the landed responses and pages, ``links`` .txt files with one link a line,
     ``catalog`` the CSV files; ``out`` is a new folder.
     """
-    stored = cut_lineage(import_catalog_csv(spark, catalog))
+    # New videos are told by their ids; the rest of the stored rows is read once, at the end.
+    stored = cut_lineage(import_catalog_csv(spark, catalog).select("video_id", "ingest_seq"))
     rows, _ = new_catalog_rows(spark, landed, stored, "extractor", load_seed_lines(spark, links))
     rows = cut_lineage(to_stored(rows, "extractor"))
     if not rows.isEmpty():

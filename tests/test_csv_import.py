@@ -91,3 +91,18 @@ def test_seed_lines_keep_file_and_line_order(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert [r.url for r in rows] == a_lines + b_lines
     assert len({r.seed_seq for r in rows}) == len(rows)
+
+
+def test_rows_are_numbered_where_they_are_read(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("a.csv", "b.csv"):
+        write(f"{root}/{name}", CATALOG_CSV_HEADERS, [[row(name, name)[h] for h in CATALOG_CSV_HEADERS]])
+    broadcast_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Smaller than any table, as for a catalog that is larger than the limit.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        raw = csvc.import_catalog_csv(spark, root)
+        assert "SortMergeJoin" not in raw._jdf.queryExecution().executedPlan().toString()
+        assert [r.title for r in raw.orderBy("ingest_seq").collect()] == ["a.csv", "b.csv"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
