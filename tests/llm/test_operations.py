@@ -239,6 +239,25 @@ def test_near_copies_without_ids(spark):
     assert len(kept) == 3 and {(5, base), (None, unique)} < set(kept)
 
 
+def test_near_copies_leave_after_one_shuffle_of_whole_rows(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (None, "c", "y")],
+                                 "doc_id long, text string, source string")
+    monkeypatch.setattr(shingle_join, "similar_documents", lambda docs, *rest: docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.lit(1).alias("n_shingles"),
+        F.xxhash64("text").alias("component"), F.col("doc_id").alias("component_id")))
+    broadcast_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Smaller than any table, as for leaders that are larger than the limit.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        kept = shingle_join.one_of_each_group(docs)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        after_join = plan[:plan.index("SortMergeJoin")]
+        assert "Window" in after_join and "Exchange" not in after_join
+        assert {tuple(r) for r in kept.collect()} == {(1, "a b", "x"), (None, "c", "y")} and kept.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+
+
 @pytest.mark.parametrize("group", [4000, 1])
 def test_repeated_passages_equal_brute_force(spark, monkeypatch, group):
     monkeypatch.setattr(repeated_passages, "GROUP_CONTEXTS", group)
