@@ -44,6 +44,17 @@ def test_ids_and_texts_equal_the_library(name):
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_simple_words_are_split_without_the_pattern():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    own = bpe.ForcedBoundaryBpe(open(path, encoding="utf-8").read())
+    texts = ["Ein Wörterbuch (1999), 3½km; naïve--x", " début a1b2 \u02b0x \u00b7 \x7f", "\u00a0a b\u0085c"]
+    ids = [own.library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(packed, "<u4").tolist() for packed in own.encode_batch(texts)] == ids
+    simple, others, sizes, lengths = own.simple_pieces(["ab12,", "don't", "", "é½"], " ")
+    assert (simple, others) == (["ab12,", "é½"], ["don't", ""])
+    assert sizes.tolist() == [6, 5] and lengths.tolist() == [3, 2, 1, 3, 2]
+
+
 def test_encode_and_decode_columns(spark):
     rows = bpe.decode(bpe.encode(frame(spark, ODD))).collect()
     assert [r["SIZES"] for r in rows] == ["kept"] * len(ODD)
