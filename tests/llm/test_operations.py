@@ -55,6 +55,18 @@ def test_simple_words_are_split_without_the_pattern():
     assert sizes.tolist() == [6, 5] and lengths.tolist() == [3, 2, 1, 3, 2]
 
 
+def test_a_full_memo_keeps_the_words_in_use(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as f:
+        encoder = bpe.ForcedBoundaryBpe(f.read())
+    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 3)
+    first, again = encoder.encode_batch(["a the cat sat on mats"]), []
+    encode_pieces = encoder.encode_pieces
+    monkeypatch.setattr(encoder, "encode_pieces", lambda text, sizes: again.append(text) or encode_pieces(text, sizes))
+    assert encoder.encode_batch(["a the cat sat on mats"]) == first
+    encoder.encode_batch(["a cat sat here"])
+    assert again == [b" here"] and " here"[1:] in encoder.spaced_words and "mats" not in encoder.spaced_words
+
+
 def test_encode_and_decode_columns(spark):
     rows = bpe.decode(bpe.encode(frame(spark, ODD))).collect()
     assert [r["SIZES"] for r in rows] == ["kept"] * len(ODD)
