@@ -262,6 +262,16 @@ def test_near_copies_without_ids(spark):
     assert len(kept) == 3 and {(5, base), (None, unique)} < set(kept)
 
 
+def test_texts_that_no_pair_needs_are_left_out(spark, monkeypatch):
+    texts = spark.createDataFrame([(i if i % 3 else None, f"t{i}") for i in range(2000)], "doc_id long, text string")
+    texts = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    named = texts.where("text like 't1_'").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    found = {row.text for row in shingle_join.perhaps_wanted(texts, named).collect()}
+    assert found >= {f"t{i}" for i in range(10, 20)} and len(found) < 15
+    monkeypatch.setattr(shingle_join, "SLOTS", 1)
+    assert shingle_join.perhaps_wanted(texts, named).count() == 2000
+
+
 def test_near_copies_leave_after_one_shuffle_of_whole_rows(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (None, "c", "y")],
                                  "doc_id long, text string, source string")
