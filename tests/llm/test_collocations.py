@@ -58,6 +58,17 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, sorted_rows):
     assert collocations.collocations(docs.limit(0), least=6).collect() == []
 
 
+def test_few_tasks_write_each_suffix(spark, monkeypatch):
+    """However many parts the texts come in; sums that a task can't hold are written early."""
+    docs = spark.createDataFrame([("en", "so it goes")] * 400, "lang string, text string").repartition(100)
+    every_slot = np.full(collocations.SLOTS // 8, 255, np.uint8)
+    for held in (collocations.HELD_ROWS, 0):
+        monkeypatch.setattr(collocations, "HELD_ROWS", held)
+        rows = collocations.frequent_suffixes(docs, every_slot).collect()
+        assert len(rows) <= 3 * spark.sparkContext.defaultParallelism
+        assert sum(row.n for row in rows) == 1200
+
+
 def test_equal_parts_are_leading_phrases():
     rng = np.random.default_rng(2)
     keys, weights = rng.integers(0, 3, (500, 4)), rng.integers(1, 5, 500)
